@@ -9,9 +9,9 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
+def local_session(cores: int = 8, shuffle_partitions: int = 8, checkpoint_dir: str | None = None) -> SparkSession:
     """A local session with AQE on, the web UI off and UTC time."""
-    return (
+    builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName("cropledger")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -20,28 +20,33 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
-        .getOrCreate()
     )
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
+    return builder.getOrCreate()
 
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for written tables and lineage cuts.
 
-    It is the session's ``spark.checkpoint.dir``. Only a local session may lack it;
-    then a fresh folder under the system temp directory is taken and registered.
+    It is the session's ``spark.checkpoint.dir`` (or a checkpoint folder already
+    set on the context). Only a local session may lack both; then a fresh folder
+    under the system temp directory is taken and set as the checkpoint folder.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    base = sc.getConf().get("spark.checkpoint.dir", None)
     if not base:
-        base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        current = sc.getCheckpointDir()
+        if current:
+            base = os.path.dirname(current.rstrip("/"))
     if not base:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder all executors share")
         base = tempfile.mkdtemp(prefix="cropledger-")
-        spark.conf.set("spark.checkpoint.dir", base)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(base)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(base)
     return base
 
 
