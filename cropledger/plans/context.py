@@ -7,6 +7,8 @@ year filters down to the Parquet scan.
 
 from __future__ import annotations
 
+import hashlib
+import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +20,7 @@ from cropledger.operators import panel as pnl
 from cropledger.operators import regions as reg
 from cropledger.operators import trade as trd
 from cropledger.sources.staging import current_facts, current_reports
+from cropledger.session import job_dir
 from cropledger.sources.tables import read_table
 
 
@@ -63,6 +66,26 @@ class Sources:
     def tiers(self) -> DataFrame:
         return bal.item_tiers(self.panel, self.flows, self.table("coproduct_pairs"))
 
+    def staged(self) -> Sources:
+        """The same inputs with the panel, reconciled flows and gross trade written once and read back.
+
+        Jobs that read these frames many times (the balance build reads the panel
+        for six sources, the tiers and the grid) then scan compact Parquet tables
+        instead of re-deriving them from the raw facts per branch, and their plans
+        stay short. The tables go to the shared folder, one set per input folder,
+        overwritten on each run.
+        """
+        tag = hashlib.sha1(os.path.abspath(self.root).encode()).hexdigest()[:12]
+        base = job_dir(self.spark, os.path.join("staged", tag))
+        out = Sources(self.spark, self.root)
+        for name, parts in (("panel", ("domain_code",)), ("flows", ("measure",))):
+            path = os.path.join(base, name)
+            frame = getattr(self, name)
+            frame.hint("rebalance", *parts).write.mode("overwrite").partitionBy(*parts).parquet(path)
+            out.__dict__[name] = self.spark.read.parquet(path).select(*frame.columns)
+        out.__dict__["gross"] = trd.gross_trade(out.flows)
+        return out
+
     def production(self) -> DataFrame:
         """QCL Production rows of the panel: (area_code, item_code, year, value)."""
         return pnl.domain_rows(self.panel, "QCL", ["Production"]).select(

@@ -231,7 +231,7 @@ def staged_balances(spark: SparkSession, root: str) -> DataFrame:
     """
     src = Sources(spark, root)
     path = job_dir(spark, "balances")
-    src.balances.write.mode("overwrite").partitionBy("year").parquet(path)
+    src.staged().balances.hint("rebalance", "year").write.mode("overwrite").partitionBy("year").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -134,12 +134,14 @@ def write_current(
 
     Both are overwritten as whole tables in the same run, so a rerun after a stop
     replaces any partial output and the two stay in step. The current table is
-    partitioned for pruning by the later readers. Rows are not regrouped by the
-    partition columns first: one domain may hold a third of all rows, and each
-    task writing its own files per partition keeps that domain spread over tasks.
+    partitioned for pruning by the later readers. Before writing, rows are
+    rebalanced on the partition columns: adaptive execution gathers each small
+    (domain, year) into few files and splits a hot one (a domain may hold a third
+    of all rows) over several tasks, instead of every task writing a file into
+    every partition.
     """
     cur_path = f"{out_dir}/current"
     bad_path = f"{out_dir}/quarantine"
     quarantine.write.mode("overwrite").parquet(bad_path)
-    current.write.mode("overwrite").partitionBy(*partition_by).parquet(cur_path)
+    current.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(cur_path)
     return cur_path, bad_path
