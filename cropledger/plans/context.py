@@ -40,7 +40,10 @@ class Sources:
 
     @cached_property
     def panel(self) -> DataFrame:
-        return pnl.clean_domain_panel(self.current_facts, self.table("area_groups"))
+        facts = current_facts(
+            self.table("domain_facts"), self.table("catalog"), ("element", "unit", "value")
+        )
+        return pnl.clean_domain_panel(facts, self.table("area_groups"))
 
     @cached_property
     def reports(self) -> DataFrame:

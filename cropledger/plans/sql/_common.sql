@@ -12,8 +12,8 @@ current_facts AS (
     SELECT *, row_number() OVER (
       PARTITION BY domain_code, area_code, item_code, element_code, year
       ORDER BY release DESC NULLS LAST, loaded_at DESC NULLS LAST, value DESC NULLS LAST,
-               area DESC NULLS LAST, item DESC NULLS LAST, element DESC NULLS LAST,
-               unit DESC NULLS LAST, flag DESC NULLS LAST) AS rn
+               element DESC NULLS LAST, unit DESC NULLS LAST, flag DESC NULLS LAST,
+               area DESC NULLS LAST, item DESC NULLS LAST) AS rn
     FROM valid_facts)
   WHERE rn = 1
 ),
@@ -44,8 +44,8 @@ reports AS (
     SELECT *, row_number() OVER (
       PARTITION BY reporter_code, partner_code, item_code, element_code, year
       ORDER BY release DESC NULLS LAST, loaded_at DESC NULLS LAST, value DESC NULLS LAST,
-               reporter DESC NULLS LAST, partner DESC NULLS LAST, item DESC NULLS LAST,
-               element DESC NULLS LAST, unit DESC NULLS LAST, flag DESC NULLS LAST) AS rn
+               element DESC NULLS LAST, unit DESC NULLS LAST, flag DESC NULLS LAST,
+               item DESC NULLS LAST, reporter DESC NULLS LAST, partner DESC NULLS LAST) AS rn
     FROM valid_reports)
   WHERE rn = 1
 ),

@@ -54,9 +54,20 @@ REPORT_COLUMNS = (
 _RANK_FIELDS = ("release", "loaded_at", "value")
 
 
+# Order of the remaining fields for exact ties, codes and units before names, so a
+# winner taken over a prefix of them (as the panel does) is the same row's values.
+_TIE_FIELDS = ("element", "unit", "flag", "area", "item", "reporter", "partner")
+
+
+def tie_fields(key: tuple[str, ...], columns: tuple[str, ...]) -> list[str]:
+    """Fields after (release, loaded_at, value) in the winner's order of preference."""
+    rest = [c for c in _TIE_FIELDS if c in columns and c not in key]
+    return rest + [c for c in columns if c not in key and c not in _RANK_FIELDS and c not in rest]
+
+
 def latest_revision(rows: DataFrame, key: tuple[str, ...], columns: tuple[str, ...]) -> DataFrame:
     """One row per key, copied whole from the winning revision."""
-    rest = [c for c in columns if c not in key and c not in _RANK_FIELDS]
+    rest = tie_fields(key, columns)
     winner = F.max(F.struct(*_RANK_FIELDS, *rest)).alias("_w")
     return rows.groupBy(*key).agg(winner).select(
         *[F.col(c) if c in key else F.col(f"_w.{c}").alias(c) for c in columns]
@@ -97,9 +108,15 @@ def valid_facts(raw: DataFrame, catalog: DataFrame) -> DataFrame:
     return classify_facts(raw, catalog).filter(F.col("reason").isNull()).drop("reason")
 
 
-def current_facts(raw: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The current value of every fact: valid rows, latest revision per fact key."""
-    return latest_revision(valid_facts(raw, catalog), FACT_KEY, FACT_COLUMNS)
+def current_facts(raw: DataFrame, catalog: DataFrame, columns: tuple[str, ...] = FACT_COLUMNS) -> DataFrame:
+    """The current value of every fact: valid rows, latest revision per fact key.
+
+    ``columns`` narrows the result (key, release, loaded_at and value always
+    included); the winner is the same as with all columns, and the scan reads
+    only what is kept.
+    """
+    keep = tuple(c for c in FACT_COLUMNS if c in set(columns) | set(FACT_KEY) | set(_RANK_FIELDS))
+    return latest_revision(valid_facts(raw, catalog).select(*keep), FACT_KEY, keep)
 
 
 def report_reason() -> Column:

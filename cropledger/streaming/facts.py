@@ -69,7 +69,7 @@ def stream_fact_upserts(spark: SparkSession, root: str, files_per_batch: int = 1
         .trigger(availableNow=True)
         .start()
     )
-    rest = [c for c in stg.FACT_COLUMNS if c not in stg.FACT_KEY and c not in _RANK]
+    rest = stg.tie_fields(stg.FACT_KEY, stg.FACT_COLUMNS)
     winner = classified.filter(F.col("reason").isNull()).groupBy(*stg.FACT_KEY).agg(
         F.max(F.struct(*_RANK, *rest)).alias("_w")
     )
