@@ -222,7 +222,7 @@ def item_source_coverage(spark: SparkSession, root: str) -> DataFrame:
         pnl.domain_rows(panel, "QCL", ["Production"]).select("item_code", F.lit(0).alias("s"))
         .unionByName(pnl.domain_rows(panel, "SCL").select("item_code", F.lit(1).alias("s")))
         .unionByName(pnl.domain_rows(panel, "TCL").select("item_code", F.lit(2).alias("s")))
-        .unionByName(src.reports.select("item_code", F.lit(3).alias("s")))
+        .unionByName(src.report_values.select("item_code", F.lit(3).alias("s")))
     )
     names = ["in_production", "in_accounts", "in_gross_trade", "in_bilateral"]
     flags = tagged.groupBy("item_code").agg(

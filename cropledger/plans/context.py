@@ -49,9 +49,14 @@ class Sources:
     def reports(self) -> DataFrame:
         return current_reports(self.table("trade_matrix"))
 
+    @cached_property
+    def report_values(self) -> DataFrame:
+        """Current reports without the name columns, for jobs that use codes and values only."""
+        return current_reports(self.table("trade_matrix"), ("element", "unit", "value"))
+
     @cached_property
     def flows(self) -> DataFrame:
-        return trd.reconcile_trade(self.reports, self.table("areas"), self.table("area_groups"))
+        return trd.reconcile_trade(self.report_values, self.table("areas"), self.table("area_groups"))
 
     @cached_property
     def gross(self) -> DataFrame:

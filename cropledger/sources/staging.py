@@ -138,10 +138,14 @@ def quarantine_reports(raw: DataFrame) -> DataFrame:
     return classify_reports(raw).filter(F.col("reason").isNotNull())
 
 
-def current_reports(raw: DataFrame) -> DataFrame:
-    """The current trade reports: valid rows, latest revision per report key."""
-    valid = classify_reports(raw).filter(F.col("reason").isNull()).drop("reason")
-    return latest_revision(valid, REPORT_KEY, REPORT_COLUMNS)
+def current_reports(raw: DataFrame, columns: tuple[str, ...] = REPORT_COLUMNS) -> DataFrame:
+    """The current trade reports: valid rows, latest revision per report key.
+
+    ``columns`` narrows the result as in ``current_facts``.
+    """
+    keep = tuple(c for c in REPORT_COLUMNS if c in set(columns) | set(REPORT_KEY) | set(_RANK_FIELDS))
+    valid = classify_reports(raw).filter(F.col("reason").isNull()).drop("reason").select(*keep)
+    return latest_revision(valid, REPORT_KEY, keep)
 
 
 def write_current(
