@@ -1,8 +1,9 @@
 """Supply-utilization balances: closing, adjusting, tiers, co-products and the full build.
 
 Balances are kept element-wide (one row per area, item and year, one column per
-element): the reference's long self-joins become column arithmetic, and a series
-(area, item) is the only window partition, holding one row per balance year.
+element): identities that would need self-joins of long rows become column
+arithmetic, and a series (area, item) is the only window partition, holding one
+row per balance year.
 """
 
 from __future__ import annotations
