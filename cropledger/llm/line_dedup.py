@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,28 +21,38 @@ def lines_of(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line"))
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once per row, also where ``use`` needs it inside a loop over an array."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def line_tokens(line: Column) -> Column:
     """Distinct hashed five-word shingles of a line, without case; empty if it has fewer words."""
-    words = F.array_remove(F.split(F.lower(line), r"[ \t-\r]+"), "")
-    runs = F.transform(
-        F.sequence(F.lit(1), F.size(words) - SHINGLE_WORDS + 1), lambda i: F.xxhash64(*[F.get(words, i + k - 1) for k in range(SHINGLE_WORDS)])
-    )
-    return F.when(F.size(words) >= SHINGLE_WORDS, F.array_distinct(runs)).otherwise(F.array().cast("array<bigint>"))
+
+    def shingles(words: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.size(words) - SHINGLE_WORDS)
+        runs = F.transform(starts, lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(SHINGLE_WORDS)]))
+        return F.when(F.size(words) >= SHINGLE_WORDS, F.array_distinct(runs)).otherwise(F.array().cast("array<bigint>"))
+
+    return once(F.array_remove(F.split(F.lower(line), r"[ \t-\r]+"), ""), shingles)
 
 
 def bucket_ranks(lines: DataFrame) -> Column:
-    """An array constant: per bucket, how common its tokens are over all lines, as a power of two."""
+    """A binary constant with one byte per bucket: how common its tokens are over all lines, as a power of two."""
     tokens = lines.select(F.explode(line_tokens(F.col("line"))).alias("token"))
     counts = tokens.groupBy(F.pmod("token", F.lit(BUCKETS)).cast("int").alias("bucket")).count().collect()
-    ranks = [0] * BUCKETS
+    ranks = bytearray(BUCKETS)
     for row in counts:
         ranks[row["bucket"]] = row["count"].bit_length()
-    return F.split(F.lit(",".join(map(str, ranks))), ",").cast("array<int>")
+    return F.lit(ranks)
 
 
 def rarest_first(tokens: Column, ranks: Column) -> Column:
     """Tokens in one global order in which rare buckets come first."""
-    keyed = F.transform(tokens, lambda t: F.struct(F.get(ranks, F.pmod(t, F.lit(BUCKETS)).cast("int")).alias("rank"), t.alias("token")))
+    def rank(token: Column) -> Column:
+        return F.substring(ranks, F.pmod(token, F.lit(BUCKETS)).cast("int") + 1, F.lit(1))
+
+    keyed = F.transform(tokens, lambda t: F.struct(rank(t).alias("rank"), t.alias("token")))
     return F.array_sort(keyed)["token"]
 
 
@@ -122,8 +134,12 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     and rows without an id lose none.
     """
     dropped = repeated_lines(docs).groupBy("doc_id").agg(F.collect_set("line_no").alias("dropped_lines"))
-    kept = F.filter(F.split("text", "\n", -1), lambda line, i: ~F.array_contains("dropped_lines", i))
-    text = F.when(F.col("dropped_lines").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+
+    def kept(lines: Column) -> Column:
+        left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("dropped_lines"))
+        return F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n")
+
+    text = F.when(F.col("dropped_lines").isNull(), F.col("text")).otherwise(once(F.split("text", "\n", -1), kept))
     return docs.join(stored(dropped, "dropped_lines"), "doc_id", "left").withColumn("text", text).select(docs.columns)
 
 
