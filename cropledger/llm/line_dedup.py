@@ -133,14 +133,14 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     A text may become empty; its row stays. Null texts stay null. Rows with equal ids lose the same line numbers,
     and rows without an id lose none.
     """
-    dropped = repeated_lines(docs).groupBy("doc_id").agg(F.collect_set("line_no").alias("dropped_lines"))
+    dropped = stored(repeated_lines(docs).groupBy("doc_id").agg(F.collect_set("line_no").alias("lines")), "dropped_lines")
 
     def kept(lines: Column) -> Column:
-        left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("dropped_lines"))
+        left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped["lines"])
         return F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n")
 
-    text = F.when(F.col("dropped_lines").isNull(), F.col("text")).otherwise(once(F.split("text", "\n", -1), kept))
-    return docs.join(stored(dropped, "dropped_lines"), "doc_id", "left").withColumn("text", text).select(docs.columns)
+    text = F.when(dropped["lines"].isNull(), docs["text"]).otherwise(once(F.split(docs["text"], "\n", -1), kept))
+    return docs.join(dropped, "doc_id", "left").select(*[text.alias(c) if c == "text" else docs[c] for c in docs.columns])
 
 
 def line_report(docs: DataFrame) -> DataFrame:
