@@ -423,7 +423,8 @@ def _scale_trade(df: DataFrame, which: Column, min_ratio: float) -> DataFrame:
     out = df.join(world, ["item_code", "year"], "left").join(item, "item_code", "left")
     sp = F.col("_sp")
     tiny = (ratio("_sx", sp) < min_ratio) & (ratio("_si", sp) < min_ratio)
-    tot = F.col("_x") + F.col("_i")
+    # A side without figures counts as 0, which halves the other.
+    tot = F.coalesce("_x", F.lit(0.0)) + F.coalesce("_i", F.lit(0.0))
 
     def scaled(c: str, f: Column) -> Column:
         v = F.when(sp.isNull() | (sp == 0), F.lit(None).cast("double")).when(tiny, F.lit(0.0)).otherwise(

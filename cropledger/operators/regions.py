@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cropledger.functions.columns import strict_sum
 from cropledger.functions.names import BALANCE_COLUMNS, DEMAND_COLUMNS, DISPLAY_ORDER, SUPPLY_COLUMNS
-from cropledger.functions.text import fold_accents, fold_name, fold_text
+from cropledger.functions.text import fold_accents, fold_name
 from cropledger.operators.panel import group_codes
 
 MAP_COLUMNS = ("country_name", "map_id", "iso", "region_id", "region", "priority")
@@ -154,13 +154,14 @@ def remap_names(
     col: str = "partner",
 ) -> DataFrame:
     """Bring names to the mapping's spelling: fold, trim, drop, rename, then test the match."""
-    drops = [fold_text(d).strip() for d in drops]
+    drops = list(drops)
     name = fold_name(col)
     out = names.select(col, name.alias("name"))
     if drops:
         out = out.filter(~F.col("name").isin(*drops))
-    for old, new in (renames or {}).items():
-        out = out.withColumn("name", F.when(F.col("name") == old, F.lit(new)).otherwise(F.col("name")))
+    if renames:
+        table = F.create_map(*[F.lit(x) for pair in renames.items() for x in pair])
+        out = out.withColumn("name", F.trim(F.coalesce(F.try_element_at(table, F.col("name")), F.col("name"))))
     known = region_map.select(F.trim("country_name").alias("name")).distinct().withColumn("_m", F.lit(True))
     return out.join(known, "name", "left").select(
         col, "name", F.coalesce(F.col("_m"), F.lit(False)).alias("mapped")

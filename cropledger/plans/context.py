@@ -7,7 +7,6 @@ year filters down to the Parquet scan.
 
 from __future__ import annotations
 
-import hashlib
 import os
 from functools import cached_property
 
@@ -80,11 +79,9 @@ class Sources:
         Jobs that read these frames many times (the balance build reads the panel
         for six sources, the tiers and the grid) then scan compact Parquet tables
         instead of re-deriving them from the raw facts per branch, and their plans
-        stay short. The tables go to the shared folder, one set per input folder,
-        overwritten on each run.
+        stay short. Each run writes to a new folder, so earlier results stay readable.
         """
-        tag = hashlib.sha1(os.path.abspath(self.root).encode()).hexdigest()[:12]
-        base = job_dir(self.spark, os.path.join("staged", tag))
+        base = job_dir(self.spark, "staged", fresh=True)
         out = Sources(self.spark, self.root)
         for name, parts in (("panel", ("domain_code",)), ("flows", ("measure",))):
             path = os.path.join(base, name)

@@ -41,49 +41,22 @@ def fold_groups(steps: Sequence[dict]) -> list[tuple[str, int, int, list[int]]]:
     return [(k[0], k[1], int(k[2]), sorted(set(v))) for k, v in sorted(groups.items())]
 
 
-def reported_items(src: Sources) -> set[int]:
-    """Items with rows in the adjusted balances (one row per item reaches the driver)."""
-    return {r[0] for r in src.adjusted.select("item_code").distinct().collect()}
-
-
-def _with_data(steps: Sequence[dict], present: set[int] | None) -> list[tuple[str, int, int, list[int]]]:
-    """Fold groups whose source and some sink have balance rows; all groups if none has."""
-    groups = fold_groups(steps)
-    if present is None:
-        return groups
-    usable = [g for g in groups if g[2] in present and any(k in present for k in g[3])]
-    return usable or groups
-
-
-def first_fold(steps: Sequence[dict], present: set[int] | None = None) -> tuple[int, list[int]]:
-    """The first fold group in recipe order (with balance rows, when ``present`` is given)."""
-    _, _, source, sinks = _with_data(steps, present)[0]
-    return source, sinks
-
-
-def top_sources(steps: Sequence[dict], present: set[int] | None = None) -> tuple[list[int], list[int]]:
-    """Sources at the top of the first sector's tree (fold targets never folded themselves) and their sinks."""
-    groups = fold_groups(steps)
-    sector = _with_data(steps, present)[0][0]
-    mine = [g for g in groups if g[0] == sector]
-    inputs = {k for g in mine for k in g[3]}
-    tops = [g for g in mine if g[2] not in inputs]
-    return sorted({g[2] for g in tops}), sorted({k for g in tops for k in g[3]})
-
-
-def oil_fold(steps: Sequence[dict], present: set[int] | None = None) -> tuple[int, list[int], int, float]:
-    """The first fold group with a sink that a 'feed' step names, with that step's share."""
-    feeds = {int(s["target_code"]): float(s["share"]) for s in steps if s["action"] == "feed"}
-    for _, _, source, sinks in _with_data(steps, present):
-        for k in sinks:
-            if k in feeds:
-                return source, sinks, k, feeds[k]
-    for _, _, source, sinks in fold_groups(steps):
-        for k in sinks:
-            if k in feeds:
-                return source, sinks, k, feeds[k]
-    source, sinks = first_fold(steps, present)
-    return source, sinks, sinks[0], 0.5
+#: Sector and step of the fold that single-step jobs convert unless they are given items: a plain one, and one with an oil.
+DEFAULT_FOLD = ("Other grains", 5)
+DEFAULT_OIL_FOLD = ("Nuts and seeds", 6)
+
+
+def default_fold(steps: Sequence[dict], step: tuple[str, int] = DEFAULT_FOLD) -> tuple[int, list[int]]:
+    """Source and sinks of a recipe step, whatever data there are."""
+    return next((source, sinks) for sector, step_no, source, sinks in fold_groups(steps) if (sector, step_no) == step)
+
+
+def default_oil_fold(steps: Sequence[dict]) -> tuple[int, list[int], int, float]:
+    """Source, sinks, oil and oil share of the default oil step; its oil is the sink that a 'feed' step names."""
+    source, sinks = default_fold(steps, DEFAULT_OIL_FOLD)
+    shares = {int(s["target_code"]): float(s["share"]) for s in steps if s["action"] == "feed"}
+    oil = next(k for k in sinks if k in shares)
+    return source, sinks, oil, shares[oil]
 
 
 # ---------------------------------------------------------------- single steps
@@ -98,11 +71,11 @@ def scale_to_primary(
 ) -> DataFrame:
     """Sinks of one fold step divided by the world extraction rate, with their pooled sum.
 
-    Defaults to the first fold group of the recipes.
+    Without items, the step ``DEFAULT_FOLD`` of the recipes is converted.
     """
     src = Sources(spark, root)
     if source is None:
-        source, sinks = first_fold(src.steps(), reported_items(src))
+        source, sinks = default_fold(src.steps())
     adj = _adjusted(src)
     totals = eq.world_totals(adj, [source, *sinks])
     out = sum(totals.get(k, (0.0, 0.0))[0] for k in sinks)
@@ -124,18 +97,26 @@ def fold_into_source(
     """One fold step: sinks as primary equivalents added to their source, balance re-closed."""
     src = Sources(spark, root)
     if source is None:
-        source, sinks = first_fold(src.steps(), reported_items(src))
+        source, sinks = default_fold(src.steps())
     return _fold(src, [source], sinks)
 
 
-def fold_into_sources(
-    spark: SparkSession, root: str, sources: Sequence[int] | None = None, sinks: Sequence[int] | None = None
-) -> DataFrame:
-    """A fold into several sources, split by each source's world share of processing."""
+def fold_into_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Every joint step on its own: its products folded into several sources by their world shares of processing."""
     src = Sources(spark, root)
-    if sources is None:
-        sources, sinks = top_sources(src.steps(), reported_items(src))
-    return _fold(src, sources, sinks)
+    steps: dict[tuple[str, int], tuple[set[int], set[int]]] = {}
+    for r in src.table("joint_steps").collect():
+        sources, sinks = steps.setdefault((r["sector"], r["step_no"]), (set(), set()))
+        sources.add(r["target_code"])
+        sinks.add(r["input_code"])
+    adj = _adjusted(src)
+    totals = eq.world_totals(adj, set().union(*[a | b for a, b in steps.values()]))
+    rows = []
+    for (sector, step_no), (sources, sinks) in sorted(steps.items()):
+        rows += eq.joint_fold(sorted(sources), sorted(sinks), totals).rows(f"{step_no} {sector}")
+    long = eq.to_long(eq.apply_weights(adj, eq.weights_frame(spark, rows)), ("sector", *CELL))
+    label = F.split("sector", " ", 2)
+    return long.select(label[1].alias("sector"), label[0].cast("int").alias("step_no"), *LONG)
 
 
 def net_own_production(spark: SparkSession, root: str) -> DataFrame:
@@ -165,7 +146,7 @@ def scale_local(
     """Earlier conversion of one fold group with a rate per area and year."""
     src = Sources(spark, root)
     if source is None:
-        source, sinks = first_fold(src.steps(), reported_items(src))
+        source, sinks = default_fold(src.steps())
     out = eq.scale_local(_adjusted(src), source, list(sinks))
     return eq.to_long(out, CELL).select(*LONG)
 
@@ -181,30 +162,29 @@ def scale_local_oil(
     """Earlier oilseed conversion: missing cake imputed as feed of the oil, then local rates."""
     src = Sources(spark, root)
     if source is None:
-        source, sinks, oil, oil_share = oil_fold(src.steps(), reported_items(src))
+        source, sinks, oil, oil_share = default_oil_fold(src.steps())
     out = eq.scale_local(_adjusted(src), source, list(sinks), oil=oil, oil_share=oil_share)
     return eq.to_long(out, CELL).select(*LONG)
 
 
+#: The primary item that the old food balance sheets lack.
+INJECTED_ITEM = "Oil palm fruit"
+
+
 def inject_primary(
     spark: SparkSession, root: str, item_code: int | None = None, group_code: int | None = None
 ) -> DataFrame:
     """Rows of a primary item added to every (area, year) of the old sheets that lack its group.
 
-    By default the first outline group that the old sheets never report, with the
-    item at its head row.
+    By default the oil palm fruit and its product group. Values are tonnes, like the sheets.
     """
     src = Sources(spark, root)
     panel = src.panel
     fbsh = pnl.domain_rows(panel, "FBSH")
     if item_code is None:
-        seen = {r[0] for r in fbsh.select("item_code").distinct().collect()}
-        heads = (
-            src.table("commodities").filter(F.col("fbs_code").isNotNull()).orderBy("row_no")
-            .select("fbs_code", "item_code").collect()
-        )
-        head = next((h for h in heads if h["fbs_code"] not in seen), heads[0])
-        group_code, item_code = int(head["fbs_code"]), int(head["item_code"])
+        outline = src.table("commodities").withColumn("fbs_code", F.last("fbs_code", ignorenulls=True).over(Window.orderBy("row_no")))
+        head = outline.filter(F.col("item") == INJECTED_ITEM).select("fbs_code", "item_code").first()
+        group_code, item_code = head["fbs_code"], head["item_code"]
     have = fbsh.filter(F.col("item_code") == group_code).select("area_code", "year").distinct()
     cells = fbsh.select("area_code", "year").distinct().join(have, ["area_code", "year"], "left_anti")
     labels = fbsh.select("element").distinct()
@@ -214,7 +194,7 @@ def inject_primary(
         .groupBy("area_code", "year")
         .agg(F.sum("value").alias("_p"))
     )
-    amount = F.coalesce(F.col("_p"), F.lit(0.0)) / 1000
+    amount = F.coalesce(F.col("_p"), F.lit(0.0))
     rows = cells.join(prod, ["area_code", "year"], "left").crossJoin(F.broadcast(labels))
     value = F.when(F.col("element").isin("Production", "Processed"), amount).otherwise(F.lit(0.0))
     return rows.select("area_code", F.lit(group_code).cast("bigint").alias("item_code"), "year", "element", value.alias("value"))
@@ -230,7 +210,7 @@ def staged_balances(spark: SparkSession, root: str) -> DataFrame:
     the written table is computed once and cuts the build's lineage.
     """
     src = Sources(spark, root)
-    path = job_dir(spark, "balances")
+    path = job_dir(spark, "balances", fresh=True)
     src.staged().balances.hint("rebalance", "year").write.mode("overwrite").partitionBy("year").parquet(path)
     return spark.read.parquet(path)
 
@@ -255,16 +235,17 @@ def sector_weights(src: Sources, balances: DataFrame) -> DataFrame:
     return eq.weights_frame(src.spark, rows)
 
 
-def sector_items_converted(spark: SparkSession, root: str) -> tuple[Sources, DataFrame]:
+def sector_items_converted(spark: SparkSession, root: str) -> tuple[Sources, DataFrame, DataFrame]:
+    """The inputs, the staged balances, and those balances as primary equivalents."""
     src = Sources(spark, root)
     balances = staged_balances(spark, root)
     weights = sector_weights(src, balances)
-    return src, eq.apply_weights(balances, weights)
+    return src, balances, eq.apply_weights(balances, weights)
 
 
 def sector_primary_equivalents(spark: SparkSession, root: str) -> DataFrame:
     """Every sector's recipe run over the balances: primary-equivalent balance per sector, area and year."""
-    _, items = sector_items_converted(spark, root)
+    _, _, items = sector_items_converted(spark, root)
     ape = items.groupBy("sector", "area_code", "year").agg(*[F.sum(c).alias(c) for c in BALANCE_COLUMNS])
     return ape.select("sector", "area_code", "year", *BALANCE_COLUMNS)
 
@@ -293,8 +274,7 @@ def aggregate_equivalents(spark: SparkSession, root: str) -> DataFrame:
     APE sums every converted item of the sector but takes its production from the
     primary series, so processed goods are not counted twice.
     """
-    src, items = sector_items_converted(spark, root)
-    balances = spark.read.parquet(job_dir(spark, "balances"))
+    src, balances, items = sector_items_converted(spark, root)
     prim = balances.join(F.broadcast(primary_items(src)), "item_code")
     regions = src.regions.select("area_code", "region_id")
 
@@ -307,11 +287,13 @@ def aggregate_equivalents(spark: SparkSession, root: str) -> DataFrame:
 
     ape = regional(items)
     primary = regional(prim)
-    ape = ape.join(
-        primary.select("sector", "region_id", "year", F.col("production").alias("_pp")),
-        ["sector", "region_id", "year"],
-        "left",
-    ).withColumn("production", F.coalesce(F.col("_pp"), F.lit(0.0))).drop("_pp")
+    own = primary.select(
+        F.col("sector").alias("_s"), F.col("region_id").alias("_r"), F.col("year").alias("_y"), F.col("production").alias("_pp")
+    )
+    # Areas without a region form a group of their own, with a null region.
+    same = (F.col("sector") == F.col("_s")) & F.col("region_id").eqNullSafe(F.col("_r")) & (F.col("year") == F.col("_y"))
+    ape = ape.join(own, same, "left").withColumn("production", F.coalesce(F.col("_pp"), F.lit(0.0)))
+    ape = ape.drop("_s", "_r", "_y", "_pp")
     ape = close(ape)
     both = ape.select("sector", F.lit("APE").alias("series"), "region_id", "year", *BALANCE_COLUMNS).unionByName(
         primary.select("sector", F.lit("Primary").alias("series"), "region_id", "year", *BALANCE_COLUMNS)
@@ -358,7 +340,9 @@ def compare_to_published(spark: SparkSession, root: str) -> DataFrame:
         F.max(F.when(F.col("series") == "Primary", F.col("value"))).alias("primary"),
     )
     keys = ["sector", "region_id", "year", "element"]
-    return wide.join(pub, keys, "full").select(*keys, "ape", "primary", "published")
+    # Grouping, unlike a join, brings the null regions of both sides together.
+    both = wide.unionByName(pub, allowMissingColumns=True)
+    return both.groupBy(*keys).agg(*[F.max(c).alias(c) for c in ("ape", "primary", "published")])
 
 
 def item_crosswalk_groups(src: Sources) -> DataFrame:
@@ -525,7 +509,8 @@ def scale_by_level(spark: SparkSession, root: str) -> DataFrame:
         F.sum("production").alias("_p"), F.sum("processed").alias("_q")
     )
     cell = Window.partitionBy("sector", "area_code", "year").orderBy("level")
-    prev_q = F.lag("_q").over(cell)
+    # A level without rows has no processing, so the one after it keeps rate 1.
+    prev_q = F.when(F.lag("level").over(cell) == F.col("level") - 1, F.lag("_q").over(cell))
     r = F.when(
         F.col("_p").isNotNull() & prev_q.isNotNull() & (F.col("_p") != 0) & (prev_q != 0), F.col("_p") / prev_q
     ).otherwise(F.lit(1.0))
@@ -581,6 +566,7 @@ ERA_LABELS = {
     "Export": "export",
     "Processed": "processed",
     "Food": "food",
+    "Tourist consumption": "food",
     "Feed": "feed",
     "Seed": "seed",
     "Other uses": "other_uses",
@@ -592,7 +578,10 @@ ERA_LABELS = {
 
 def _sheet_wide(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(
-        *[(F.sum(F.when(F.col("element") == lab, F.col("value"))) / 1000).alias(c) for lab, c in ERA_LABELS.items()]
+        *[
+            (F.sum(F.when(F.col("element").isin(*[lab for lab, to in ERA_LABELS.items() if to == c]), F.col("value"))) / 1000).alias(c)
+            for c in dict.fromkeys(ERA_LABELS.values())
+        ]
     )
 
 

@@ -17,12 +17,12 @@ REPORT_QUARANTINE_SCHEMA = SCHEMAS["trade_matrix"] + ", reason string"
 def stage_domain_facts(spark: SparkSession, root: str) -> DataFrame:
     """Write the current facts (partitioned by domain and year) and their quarantine; read them back.
 
-    Both tables are overwritten whole on every run, so a rerun after a stop leaves
-    no duplicates and keeps the two in step.
+    Every run writes both tables to a new folder, so a rerun after a stop leaves no
+    duplicates, the two stay in step, and results of earlier runs remain readable.
     """
     src = Sources(spark, root)
     raw, catalog = src.table("domain_facts"), src.table("catalog")
-    out = job_dir(spark, "current_facts")
+    out = job_dir(spark, "current_facts", fresh=True)
     cur, _ = stg.write_current(
         stg.current_facts(raw, catalog),
         stg.quarantine_facts(raw, catalog),
@@ -36,7 +36,7 @@ def quarantine_invalid_facts(spark: SparkSession, root: str) -> DataFrame:
     """Invalid raw domain rows with the first rule each breaks, as written beside the current facts."""
     src = Sources(spark, root)
     raw, catalog = src.table("domain_facts"), src.table("catalog")
-    out = job_dir(spark, "current_facts")
+    out = job_dir(spark, "current_facts", fresh=True)
     _, bad = stg.write_current(
         stg.current_facts(raw, catalog),
         stg.quarantine_facts(raw, catalog),
@@ -49,7 +49,7 @@ def quarantine_invalid_facts(spark: SparkSession, root: str) -> DataFrame:
 def stage_trade_reports(spark: SparkSession, root: str) -> DataFrame:
     """Write the current trade reports (partitioned by year) and their quarantine; read them back."""
     raw = Sources(spark, root).table("trade_matrix")
-    out = job_dir(spark, "current_reports")
+    out = job_dir(spark, "current_reports", fresh=True)
     cur, _ = stg.write_current(
         stg.current_reports(raw), stg.quarantine_reports(raw), out, ("year",)
     )
@@ -75,7 +75,7 @@ def release_changes(spark: SparkSession, root: str) -> DataFrame:
         )
     r0 = releases[1] if len(releases) > 1 else None
     state = F.struct("release", "loaded_at", "value", "unit", "flag")
-    before = F.when(F.col("release") <= F.lit(r0), state) if r0 is not None else F.lit(None)
+    before = F.when(F.col("release") <= F.lit(r0), state) if r0 is not None else F.when(F.lit(False), state)
     agg = valid.groupBy(*keys).agg(F.max(state).alias("_n"), F.max(before).alias("_o"))
     differs = ~(
         F.col("_n.value").eqNullSafe(F.col("_o.value"))

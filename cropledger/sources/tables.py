@@ -23,6 +23,7 @@ SCHEMAS = {
         "sector string, step_no int, action string, target_code bigint, target_item string, "
         "input_code bigint, share double"
     ),
+    "joint_steps": "sector string, step_no int, target_code bigint, target_item string, input_code bigint",
     "coproduct_pairs": "pair_no int, oil_code bigint, cake_code bigint",
     "catalog": (
         "dataset_code string, dataset_name string, topic string, date_update date, "

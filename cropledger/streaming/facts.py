@@ -23,7 +23,8 @@ _RANK = ("release", "loaded_at", "value")
 
 def _job(spark: SparkSession, name: str, root: str) -> str:
     """A fixed folder per job and input, so a rerun resumes from its own checkpoint."""
-    tag = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12]
+    named = root if "://" in root else os.path.abspath(root)
+    tag = hashlib.sha1(named.encode()).hexdigest()[:12]
     return job_dir(spark, os.path.join(name, tag))
 
 
