@@ -8,6 +8,7 @@ year filters down to the Parquet scan.
 from __future__ import annotations
 
 import os
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -106,7 +107,15 @@ class Sources:
     @cached_property
     def balances(self) -> DataFrame:
         """Closed balances of all six tiers (the full build)."""
-        return bal.build_balances(self.panel, self.gross, self.tiers, self.cakes)
+        return self.tier_balances()
+
+    def tier_balances(self, *only: int, use_by_item: Mapping[int, str] | None = None) -> DataFrame:
+        """Closed balances of the tiers in ``only`` (default all); other items never enter the build.
+
+        ``use_by_item`` names the use that takes the supply of a production-only item.
+        """
+        tiers = self.tiers.filter(F.col("tier").isin(*only)) if only else self.tiers
+        return bal.build_balances(self.panel, self.gross, tiers, self.cakes, use_by_item=use_by_item)
 
     def area_names(self) -> DataFrame:
         """Folded, trimmed area name per area code."""

@@ -19,6 +19,8 @@ from cropledger.sources import staging as stg
 from cropledger.sources.tables import SCHEMAS, read_table, table_path
 
 _RANK = ("release", "loaded_at", "value")
+#: New files that one micro-batch takes at most.
+FILES_PER_BATCH = 256
 
 
 def _job(spark: SparkSession, name: str, root: str) -> str:
@@ -44,14 +46,14 @@ def _stream(spark: SparkSession, root: str, files_per_batch: int) -> DataFrame:
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
 
 
-def stream_fact_upserts(spark: SparkSession, root: str, files_per_batch: int = 1) -> DataFrame:
+def stream_fact_upserts(spark: SparkSession, root: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Stream the fact files into the keyed current table and the quarantine; return the current table.
 
-    Valid rows feed a stateful aggregate keyed by fact: its state is the winning
-    revision so far (``max`` over (release, loaded_at, value, ...)), and each
-    micro-batch emits only the keys it changed. Those are written per batch id,
-    overwriting on replay, so a restart neither loses nor doubles a batch. The
-    current table is then compacted from the emitted rows by the same max.
+    Each micro-batch finds the winning revision of its own valid facts (``max``
+    over (release, loaded_at, value, ...)) and writes them per batch id,
+    overwriting on replay, so a restart neither loses nor doubles a batch and the
+    stream keeps no state. The current table takes the same max over all batches,
+    in a new folder per run, so results of earlier runs stay readable.
     Invalid rows are appended to the quarantine by a file sink, exactly once.
     """
     base = _job(spark, "fact_stream", root)
@@ -71,18 +73,16 @@ def stream_fact_upserts(spark: SparkSession, root: str, files_per_batch: int = 1
         .start()
     )
     rest = stg.tie_fields(stg.FACT_KEY, stg.FACT_COLUMNS)
-    winner = classified.filter(F.col("reason").isNull()).groupBy(*stg.FACT_KEY).agg(
-        F.max(F.struct(*_RANK, *rest)).alias("_w")
-    )
     updates = os.path.join(base, "updates")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(updates, f"batch={batch_id}"))
+        winner = batch.groupBy(*stg.FACT_KEY).agg(F.max(F.struct(*_RANK, *rest)).alias("_w"))
+        winner.write.mode("overwrite").parquet(os.path.join(updates, f"batch={batch_id}"))
 
     good = (
-        winner.writeStream.foreachBatch(upsert)
+        classified.filter(F.col("reason").isNull())
+        .writeStream.foreachBatch(upsert)
         .option("checkpointLocation", os.path.join(base, "_ckpt_upserts"))
-        .outputMode("update")
         .trigger(availableNow=True)
         .start()
     )
@@ -92,38 +92,38 @@ def stream_fact_upserts(spark: SparkSession, root: str, files_per_batch: int = 1
     current = emitted.groupBy(*stg.FACT_KEY).agg(F.max("_w").alias("_w")).select(
         *[F.col(c) if c in stg.FACT_KEY else F.col(f"_w.{c}").alias(c) for c in stg.FACT_COLUMNS]
     )
-    path = os.path.join(base, "current")
-    current.write.mode("overwrite").partitionBy("domain_code", "year").parquet(path)
+    path = job_dir(spark, "streamed_facts", fresh=True)
+    current.hint("rebalance", "domain_code", "year").write.partitionBy("domain_code", "year").parquet(path)
     return spark.read.schema(SCHEMAS["domain_facts"]).parquet(path).select(*stg.FACT_COLUMNS)
 
 
-def stream_late_arrivals(spark: SparkSession, root: str, late_days: int = 30, files_per_batch: int = 1) -> DataFrame:
+def stream_late_arrivals(
+    spark: SparkSession, root: str, late_days: int = 30, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Rows per domain and arrival day, with late rows (loaded over ``late_days`` after release) and repeats.
 
-    The streaming state counts each distinct row (repeats are exact copies, so
-    they share domain and day); each micro-batch emits the counts it changed,
-    written per batch id. The daily report sums the latest count of every row.
+    Each micro-batch counts its distinct rows and writes the counts per batch id,
+    so the stream keeps no state. The daily report adds up every row's counts
+    (repeats are exact copies, so they share domain and day).
     """
     base = _job(spark, "arrival_stream", root)
-    raw = _stream(spark, root, files_per_batch)
-    counted = raw.groupBy(*stg.FACT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     updates = os.path.join(base, "updates")
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(updates, f"batch={batch_id}"))
+        counted = batch.groupBy(*stg.FACT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+        counted.write.mode("overwrite").parquet(os.path.join(updates, f"batch={batch_id}"))
 
     q = (
-        counted.writeStream.foreachBatch(emit)
+        _stream(spark, root, files_per_batch)
+        .writeStream.foreachBatch(emit)
         .option("checkpointLocation", os.path.join(base, "_ckpt"))
-        .outputMode("update")
         .trigger(availableNow=True)
         .start()
     )
     q.awaitTermination()
-    rows = spark.read.parquet(updates)
-    latest = rows.groupBy(*stg.FACT_COLUMNS).agg(F.max("copies").alias("copies"))
+    rows = spark.read.parquet(updates).groupBy(*stg.FACT_COLUMNS).agg(F.sum("copies").alias("copies"))
     deadline = F.col("release").cast("timestamp") + F.make_dt_interval(F.lit(late_days))
-    return latest.groupBy("domain_code", F.to_date("loaded_at").alias("day")).agg(
+    return rows.groupBy("domain_code", F.to_date("loaded_at").alias("day")).agg(
         F.sum("copies").cast("bigint").alias("rows"),
         F.sum(F.when(F.col("loaded_at") > deadline, F.col("copies")).otherwise(F.lit(0))).cast("bigint").alias("late"),
         F.sum(F.col("copies") - 1).cast("bigint").alias("repeats"),

@@ -3,30 +3,36 @@
 from __future__ import annotations
 
 import os
+import random
 import tempfile
 
 import pandas as pd
 from pyspark.sql import functions as F
 
-from cropledger.plans import balances, equivalents, regions, staging, trade
+from cropledger.plans import balances, equivalents, exports, regions, staging, trade
 from cropledger.sources.annotated import read_annotated_csv, write_annotated_csv
 from cropledger.sources.tables import read_table
 from cropledger.streaming import facts
 from tests.compare import same_rows, spark_rows
 
 def test_stream_upserts_equal_batch_current_facts_in_any_order(spark, odd):
-    """Facts streamed in shuffled batches end as the batch job's current table."""
+    """Facts streamed in shuffled batches, with a stop before half of them arrive, end as the batch job's current table."""
     root = tempfile.mkdtemp(prefix="stream-")
     source = read_table(spark, odd, "domain_facts")
-    shuffled = source.withColumn("_k", F.rand(7)).orderBy("_k").drop("_k").repartition(3)
-    shuffled.write.parquet(os.path.join(root, "domain_facts.parquet"))
-    read_table(spark, odd, "catalog").write.parquet(os.path.join(root, "catalog.parquet"))
     raw = source.toPandas()
-    streamed = facts.stream_fact_upserts(spark, root, files_per_batch=1)
+    read_table(spark, odd, "catalog").write.parquet(os.path.join(root, "catalog.parquet"))
+    rows = source.collect()
+    random.Random(7).shuffle(rows)
+    results = []
+    for part in (rows[::2], rows[1::2]):
+        files = spark.createDataFrame(part, source.schema).repartition(2)
+        files.write.mode("append").parquet(os.path.join(root, "domain_facts.parquet"))
+        results.append(facts.stream_fact_upserts(spark, root, files_per_batch=1))
+        arrivals = facts.stream_late_arrivals(spark, root, files_per_batch=1)
     batch = staging.stage_domain_facts(spark, odd)
-    assert same_rows(spark_rows(streamed), spark_rows(batch)) is None
+    assert same_rows(spark_rows(results[1]), spark_rows(batch)) is None
+    assert 0 < results[0].count() <= results[1].count()
 
-    arrivals = facts.stream_late_arrivals(spark, root, files_per_batch=2)
     raw["day"] = pd.to_datetime(raw["loaded_at"]).dt.date
     raw["late"] = pd.to_datetime(raw["loaded_at"]) > pd.to_datetime(raw["release"]) + pd.Timedelta(days=30)
     cols = [c for c in raw.columns if c not in ("day", "late")]
@@ -158,7 +164,6 @@ def test_sector_equivalents_conserve_the_source_production(spark, sf001):
 
 
 def test_exports_write_annotated_files(spark, sf001):
-    from cropledger.plans import exports
     from cropledger.session import job_dir
 
     wide = exports.export_deflators(spark, sf001)
@@ -168,3 +173,17 @@ def test_exports_write_annotated_files(spark, sf001):
     long = exports.year_wide_to_long(spark, sf001)
     again = long.groupBy("area_code", "item_code", "element").pivot("year", list(exports.PRODUCTION_YEARS)).agg(F.first("value"))
     assert again.count() == exports.production_wide(__import__("cropledger.plans.context", fromlist=["Sources"]).Sources(spark, sf001)).count()
+
+
+def test_large_export_is_split_into_files_that_read_back_whole(spark):
+    rows = [(i % 7, i, f"item, {i}" if i % 3 else None) for i in range(50)]
+    table = spark.createDataFrame(rows, "area_code bigint, item_code bigint, item string")
+    path = exports._write(table, "split_table", "A table in several files", "none", ["area_code", "item_code"], rows_per_file=10)
+    assert spark.read.text(path).select(F.input_file_name()).distinct().count() > 1
+    back = read_annotated_csv(spark, [os.path.join(path, "bucket=*")])
+    assert same_rows(spark_rows(back), spark_rows(table)) is None
+
+
+def test_one_tier_alone_equals_its_part_of_the_full_build(spark, sf001):
+    whole = balances.build_commodity_balances(spark, sf001).filter(F.col("tier").isin(3, 4))
+    assert same_rows(spark_rows(balances.balance_reported_tiers(spark, sf001)), spark_rows(whole)) is None
