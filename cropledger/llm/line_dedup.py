@@ -27,12 +27,16 @@ def once(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def line_tokens(line: Column) -> Column:
-    """Distinct hashed five-word shingles of a line, without case; empty if it has fewer words."""
+    """Distinct hashed five-word shingles of a line, without case.
+
+    A line of one to four words is one shingle; a line without words has none.
+    """
 
     def shingles(words: Column) -> Column:
         starts = F.sequence(F.lit(0), F.size(words) - SHINGLE_WORDS)
         runs = F.transform(starts, lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(SHINGLE_WORDS)]))
-        return F.when(F.size(words) >= SHINGLE_WORDS, F.array_distinct(runs)).otherwise(F.array().cast("array<bigint>"))
+        whole = F.when(F.size(words) > 0, F.array(F.xxhash64(words))).otherwise(F.array().cast("array<bigint>"))
+        return F.when(F.size(words) >= SHINGLE_WORDS, F.array_distinct(runs)).otherwise(whole)
 
     return once(F.array_remove(F.split(F.lower(line), r"[ \t-\r]+"), ""), shingles)
 
@@ -57,7 +61,7 @@ def rarest_first(tokens: Column, ranks: Column) -> Column:
 
 
 def distinct_lines(docs: DataFrame) -> DataFrame:
-    """One row per distinct line text of five words or more.
+    """One row per distinct line text with a word.
 
     ``key`` (hash of the text), the place of its first occurrence, ``copies``, ``n`` (tokens) and
     ``prefix``: so many of its rarest tokens that every line similar enough shares one of them.
@@ -117,7 +121,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """Every later occurrence of a line: ``doc_id`` and ``line_no`` (from 0).
 
     A line repeats an earlier one, in the order of document and line number, if their sets of five-word
-    shingles have a Jaccard similarity of 0.8 or more. Lines of fewer than five words are never repeats.
+    shingles have a Jaccard similarity of 0.8 or more. A line of one to four words is a single shingle, so it
+    repeats lines of the same words. Lines without words part paragraphs and are never repeats.
     """
     distinct = stored(distinct_lines(docs), "distinct_lines")
     similar = similar_to_earlier(docs, distinct).withColumn("similar", F.lit(True))
