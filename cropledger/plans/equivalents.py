@@ -602,38 +602,29 @@ def splice_history(spark: SparkSession, root: str, split_year: int = 2014, first
     return splice_eras(new, old)
 
 
-def _local_walk(rows: DataFrame, steps: Sequence[dict], sector: str) -> DataFrame:
-    """Earlier conversion of one sector, root first, with local rates per area and year."""
-    groups = [g for g in fold_groups(steps) if g[0] == sector]
-    out = rows
-    for _, _, source, sinks in sorted(groups, key=lambda g: -g[1]):
-        scaled = eq.scale_local(out.filter(F.col("item_code").isin(source, *sinks)), source, sinks)
-        out = out.filter(~F.col("item_code").isin(source, *sinks)).unionByName(scaled.select(*out.columns))
-    return out
-
-
 def history_primary_equivalents(spark: SparkSession, root: str, sectors: Sequence[str] = HISTORY_SECTORS) -> DataFrame:
     """Long-history primary equivalents for four crops: earlier conversion of the accounts spliced to the old sheets.
 
-    From 2014 the adjusted accounts of the sector's items are converted root first
-    with local rates and summed, production taken from the primary items. Before
+    From 2014 the adjusted accounts of the sector's items pass through its recipe in
+    step order with local rates and are summed, production taken from the primary items. Before
     2014 the old sheets' product groups of the sector already are primary
     equivalents. The eras are spliced per sector and area.
     """
     src = Sources(spark, root)
     steps = src.steps()
-    items = src.sector_items().filter(F.col("sector").isin(*sectors))
-    adj = src.adjusted.join(F.broadcast(items), "item_code")
-    prim = primary_items(src).select("item_code", F.lit(True).alias("_prim"))
-    parts = []
+    outline = src.sector_items().filter(F.col("sector").isin(*sectors)).collect()
+    items, rates = [], []
     for sector in sectors:
-        mine = adj.filter(F.col("sector") == sector).drop("sector")
-        parts.append(_local_walk(mine, steps, sector).withColumn("sector", F.lit(sector)))
-    conv = parts[0]
-    for p in parts[1:]:
-        conv = conv.unionByName(p)
+        members = [r["item_code"] for r in outline if r["sector"] == sector]
+        walked = eq.walk_local(sector, [s for s in steps if s["sector"] == sector], members)
+        items += walked[0]
+        rates += walked[1]
+    path = job_dir(spark, "history_accounts", fresh=True)
+    src.adjusted.filter(F.col("item_code").isin([i[1] for i in items])).write.parquet(path)
+    prim = primary_items(src).select("item_code", F.lit(True).alias("_prim"))
+    conv = eq.convert_local(spark.read.parquet(path), items, rates)
     conv = conv.join(F.broadcast(prim), "item_code", "left")
-    era_cols = list(ERA_LABELS.values())
+    era_cols = list(dict.fromkeys(ERA_LABELS.values()))
     new = conv.groupBy("sector", "area_code", "year").agg(
         *[F.sum(c).alias(c) for c in era_cols if c != "production"],
         F.sum(F.when(F.col("_prim"), F.col("production"))).alias("production"),

@@ -7,6 +7,7 @@ import random
 import tempfile
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from cropledger.plans import balances, equivalents, exports, regions, staging, trade
@@ -187,3 +188,14 @@ def test_large_export_is_split_into_files_that_read_back_whole(spark):
 def test_one_tier_alone_equals_its_part_of_the_full_build(spark, sf001):
     whole = balances.build_commodity_balances(spark, sf001).filter(F.col("tier").isin(3, 4))
     assert same_rows(spark_rows(balances.balance_reported_tiers(spark, sf001)), spark_rows(whole)) is None
+
+
+def test_history_nets_sugar_out_of_processing(spark, sf001):
+    """Refined and raw sugar are netted, so they count at their own weight, not at the weight of the crop."""
+    items = [349, 354, 358, 359]
+    food = equivalents.Sources(spark, sf001).adjusted.filter(F.col("item_code").isin(items)).groupBy("area_code", "year").agg(F.sum("food").alias("food"))
+    want = {(r.area_code, r.year): r.food for r in food.collect()}
+    history = equivalents.history_primary_equivalents(spark, sf001, ["Sugar crops"]).filter("era = 'new'")
+    got = {(r.area_code, r.year): r.food for r in history.collect()}
+    assert any(want.values())
+    assert got == {k: pytest.approx(v) for k, v in want.items()}

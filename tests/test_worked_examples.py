@@ -240,3 +240,25 @@ def test_fold_accents(spark):
     r = fold_area_names(df).collect()[0]
     assert r["folded"] == "Cote dArrin"
     assert fold_text(fold_text("Ñandú Ørsted")) == fold_text("Ñandú Ørsted") == "Nandu Orsted"
+
+
+def test_whole_recipes_at_local_rates(spark):
+    def step(no, action, target, sink=None, share=None):
+        return {"step_no": no, "action": action, "target_code": target, "input_code": sink, "share": share}
+
+    # Bread (3) into flour (2) into grain (1); oil (5) with its missing cake into seeds (4); sugar (7), netted, into cane (6).
+    recipes = {
+        "grain": ([step(1, "fold", 2, 3), step(2, "fold", 1, 2)], [1, 2, 3]),
+        "seeds": ([step(1, "feed", 5, share=0.25), step(2, "fold", 4, 5)], [4, 5]),
+        "sugar": ([step(1, "net", 7), step(2, "fold", 6, 7)], [6, 7]),
+    }
+    walked = [eq.walk_local(name, *recipe) for name, recipe in recipes.items()]
+    flows = {1: (100.0, 80.0, 0.0), 2: (40.0, 10.0, 30.0), 3: (20.0, 0.0, 20.0), 4: (100.0, 100.0, 0.0), 5: (20.0, 0.0, 20.0), 6: (100.0, 100.0, 0.0), 7: (12.0, 0.0, 12.0)}
+    rows = [(9, i, 2015, *[dict(zip(("production", "processed", "food"), v)).get(c, 0.0) for c in eq.CARRIED]) for i, v in flows.items()]
+    balance = spark.createDataFrame(rows, "area_code bigint, item_code bigint, year int, " + ", ".join(f"`{c}` double" for c in eq.CARRIED))
+    out = eq.convert_local(balance, [i for w in walked for i in w[0]], [r for w in walked for r in w[1]]).collect()
+    got = {r.item_code: (r.production, r.processed, r.food, r.feed) for r in out}
+    want = {
+        1: (100, 0, 0, 0), 2: (80, 0, 60, 0), 3: (20, 0, 20, 0), 4: (100, 0, 0, 0), 5: (100, 0, 25, 75), 6: (100, 100, 0, 0), 7: (0, -12, 12, 0),
+    }
+    assert got == {k: pytest.approx(v) for k, v in want.items()}
