@@ -19,8 +19,6 @@ MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 NGRAM = 4
 BUCKET_BITS = 16
-#: Trusted documents that the target model is fitted on, at most.
-MAX_TRUSTED = 20_000
 #: Least mean log-likelihood ratio per n-gram, in nats, of a document that is kept.
 MIN_SCORE = -0.5
 COLUMNS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "score", "kept")
@@ -61,11 +59,9 @@ def folded(text: bytes) -> bytes:
     return b" " + b" ".join(text.split()) + b" "
 
 
-def trusted_documents(docs: DataFrame, labels: DataFrame, max_trusted: int = MAX_TRUSTED) -> DataFrame:
-    """Documents labelled as good, at most ``max_trusted`` of them, taken in the order of a hash of their id."""
-    good = labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
-    chosen = good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted)
-    return docs.join(F.broadcast(chosen), "doc_id", "left_semi")
+def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """All documents labelled as good."""
+    return docs.join(labels.where("quality = 1").select("doc_id"), "doc_id", "left_semi")
 
 
 def log_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
