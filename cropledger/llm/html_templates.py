@@ -35,6 +35,7 @@ CHROME_NAMES = frozenset(
 CONTAINERS = ("article", "main")
 #: Open elements that a new one closes, as its end tag may be left out.
 CLOSED_BY = {"li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th", "option": "option"}
+COMMENT = re.compile(r"<!--(?:-?>|[\s\S]*?(?:--!?>|\Z))")
 NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -59,6 +60,26 @@ class Page(HTMLParser):
         while self.open:
             self._end()
 
+    # The whole page is at hand, so markup without its end goes up to the next ">" or else to the end of the page.
+
+    def _until(self, start: int, end: int) -> int:
+        return end if end >= 0 else self.rawdata.find(">", start) + 1 or len(self.rawdata)
+
+    def parse_starttag(self, i: int) -> int:
+        return self._until(i, super().parse_starttag(i))
+
+    def parse_endtag(self, i: int) -> int:
+        return self._until(i, super().parse_endtag(i))
+
+    def parse_pi(self, i: int) -> int:
+        return self._until(i, -1)
+
+    def parse_html_declaration(self, i: int) -> int:
+        return self._until(i, -1)
+
+    def parse_comment(self, i: int, report: bool = True) -> int:
+        return COMMENT.match(self.rawdata, i).end()
+
     def _end(self) -> None:
         element = self.elements[self.open.pop()]
         if element.tag in BLOCKS:

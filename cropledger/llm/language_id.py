@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -15,7 +13,6 @@ from cropledger.llm.ngrams import hashed_ngrams, ngram_counts
 NGRAM = 4
 BUCKET_BITS = 16
 SMOOTHING = 0.5
-LETTER = re.compile(r"[^\W\d_]")
 #: ASCII characters other than letters become spaces.
 SPACED = bytes(c if c > 127 or chr(c).isalpha() else 32 for c in range(256))
 UNKNOWN = "und"
@@ -37,7 +34,7 @@ class LanguageModel:
 
     def predict(self, text: bytes | None) -> tuple[str, float]:
         """The likeliest language and its probability; ``und`` and 0 without letters or languages."""
-        if not self.languages or not text or not LETTER.search(text.decode("utf-8", "replace")):
+        if not self.languages or not text or not any(map(str.isalpha, text.decode("utf-8", "replace"))):
             return UNKNOWN, 0.0
         total = np.zeros(len(self.languages))
         for grams in hashed_ngrams(letters_only(text), NGRAM, BUCKET_BITS):

@@ -19,6 +19,8 @@ MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 NGRAM = 4
 BUCKET_BITS = 16
+#: Bits of the filter of trusted ids: 1 MB.
+FILTER_BITS = 23
 #: Least mean log-likelihood ratio per n-gram, in nats, of a document that is kept.
 MIN_SCORE = -0.5
 COLUMNS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "score", "kept")
@@ -60,8 +62,24 @@ def folded(text: bytes) -> bytes:
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """All documents labelled as good."""
-    return docs.join(labels.where("quality = 1").select("doc_id"), "doc_id", "left_semi")
+    """All documents labelled as good.
+
+    Good ids mark slots in a filter of fixed size. Texts whose id falls on no marked slot are dropped as they are
+    read, so that only few of the others are shuffled to the join that settles who is good.
+    """
+    slot = F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(1 << FILTER_BITS))
+    good = labels.where("quality = 1").select("doc_id").distinct()
+    words = good.select(slot.alias("slot")).groupBy(F.expr("slot div 64").alias("word")).agg(F.expr("bit_or(shiftleft(1L, int(slot % 64)))").alias("bits"))
+    marks = np.zeros(1 << FILTER_BITS >> 6, np.int64)
+    for row in words.collect():
+        marks[row["word"]] = row["bits"]
+    shared = docs.sparkSession.sparkContext.broadcast(marks)
+
+    @F.pandas_udf("boolean")
+    def marked(slots: pd.Series) -> pd.Series:
+        return pd.Series((shared.value[slots.to_numpy() >> 6] >> (slots.to_numpy() & 63) & 1).astype(bool))
+
+    return docs.where(marked(slot)).join(good.hint("merge"), "doc_id", "left_semi")
 
 
 def log_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:

@@ -15,6 +15,8 @@ FORMATS = (
 )
 CANDIDATE = r"[A-Za-z0-9+/_=-]{24,}"
 WINDOW = 20
+#: Windows of a candidate that are slid over in one piece, as reaching a character takes time that grows with its place.
+PIECE = 256
 #: Least entropy, in bits per character, of the most random window of a candidate, by its character
 #: class. A candidate belongs to the first class whose pattern it matches as a whole.
 CLASSES = (("hex digits", r"[0-9a-fA-F-]+", 3.1), ("one case and digits", r"[a-z0-9_-]+|[A-Z0-9_-]+", 3.5), ("mixed", r".+", 3.7))
@@ -25,7 +27,8 @@ ALLOWED = (
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
     r"(?i)example|sample|placeholder|changeme|dummy|xxxx|your[_-]",
     r"(?i)abcdefgh|0123456789|1234567890",
-    r"^[/]?([A-Za-z]+[/_=-]+)+[A-Za-z0-9]{0,12}$",
+    # Possessive, as a repeated group that may give back characters overflows the stack on long strings.
+    r"^[/]?([A-Za-z]++[/_=-]++)++[A-Za-z0-9]{0,12}$",
 )
 
 
@@ -80,13 +83,24 @@ def highest_entropy(text: Column, window: int = WINDOW) -> Column:
     return F.log2(width) - least / width
 
 
+def highest_entropy_in_pieces(text: Column, window: int = WINDOW) -> Column:
+    """``highest_entropy`` of an ASCII string of any length.
+
+    Pieces overlap by one character less than the window, so that every window lies in one of them.
+    """
+    starts = F.sequence(F.lit(0), F.greatest(F.length(text) - window, F.lit(0)), F.lit(PIECE))
+    signs = text.cast("binary")
+    pieces = F.transform(starts, lambda at: F.substring(signs, at + 1, F.lit(PIECE + window - 1)).cast("string"))
+    return F.array_max(F.transform(pieces, lambda piece: highest_entropy(piece, window)))
+
+
 def looks_random(text: Column) -> Column:
     """Whether a candidate string is random for its character class and not on the allow-list."""
     limit = F.coalesce(*[F.when(text.rlike(f"^({pattern})$"), F.lit(least)) for _, pattern, least in CLASSES])
     allowed = F.lit(False)
     for pattern in ALLOWED:
         allowed = allowed | text.rlike(pattern)
-    return F.when(text.rlike(MIXED) & ~allowed, highest_entropy(text) >= limit).otherwise(False)
+    return F.when(text.rlike(MIXED) & ~allowed, highest_entropy_in_pieces(text) >= limit).otherwise(False)
 
 
 def _listed(spans: Column) -> Column:
