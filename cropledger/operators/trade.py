@@ -17,13 +17,10 @@ def country_codes(areas: DataFrame, area_groups: DataFrame) -> DataFrame:
     return areas.select("area_code").distinct().join(group_codes(area_groups), "area_code", "left_anti")
 
 
-def reconcile_trade(reports: DataFrame, areas: DataFrame, area_groups: DataFrame) -> DataFrame:
-    """One agreed figure per (exporter, importer, item, year, measure).
+def oriented_reports(reports: DataFrame, areas: DataFrame, area_groups: DataFrame) -> DataFrame:
+    """Each report as a flow whose ends are both real areas: the flow key, ``_export`` (the exporter reports it) and ``value``.
 
-    Each report is oriented as a flow (the exporter's report names the importer as
-    partner and vice versa) and both ends must be real areas. One grouped aggregate
-    over the flow key then puts the two reports side by side: the exporter's figure
-    wins unless missing or 0, then the importer's, then 0.
+    The exporter's report names the importer as partner and vice versa.
     """
     rows = reports.filter(
         F.col("element").isin(EXPORT_QUANTITY, EXPORT_VALUE, IMPORT_QUANTITY, IMPORT_VALUE)
@@ -41,10 +38,18 @@ def reconcile_trade(reports: DataFrame, areas: DataFrame, area_groups: DataFrame
         "value",
     )
     codes = country_codes(areas, area_groups)
-    oriented = oriented.join(
+    return oriented.join(
         codes.withColumnRenamed("area_code", "exporter_code"), "exporter_code", "left_semi"
     ).join(codes.withColumnRenamed("area_code", "importer_code"), "importer_code", "left_semi")
-    flows = oriented.groupBy(*FLOW_KEY).agg(
+
+
+def reconcile_trade(reports: DataFrame, areas: DataFrame, area_groups: DataFrame) -> DataFrame:
+    """One agreed figure per (exporter, importer, item, year, measure).
+
+    One grouped aggregate over the flow key puts the two reports of a flow side by side: the
+    exporter's figure wins unless missing or 0, then the importer's, then 0.
+    """
+    flows = oriented_reports(reports, areas, area_groups).groupBy(*FLOW_KEY).agg(
         F.max(F.when(F.col("_export"), F.col("value"))).alias("_x"),
         F.max(F.when(~F.col("_export"), F.col("value"))).alias("_m"),
     )
@@ -54,6 +59,52 @@ def reconcile_trade(reports: DataFrame, areas: DataFrame, area_groups: DataFrame
     return flows.select(*FLOW_KEY, agreed.alias("value"))
 
 
+def regional_trade(flows: DataFrame, regions: DataFrame) -> DataFrame:
+    """Flows between model regions per item and year, with the number of area pairs that trade.
+
+    Areas without a region have a null one and form a group. Flows are first gathered per pair of areas, so that an
+    exporter with many flows is spread over tasks and each pair counts once without a distinct count per region.
+    """
+    amount = {m: F.sum(F.when(F.col("measure") == m, F.col("value"))).alias(m) for m in ("quantity", "value")}
+    pairs = flows.groupBy("exporter_code", "importer_code", "item_code", "year").agg(*amount.values())
+    region = regions.select("area_code", "region_id")
+    for end in ("exporter", "importer"):
+        pairs = pairs.join(region.withColumnsRenamed({"area_code": f"{end}_code", "region_id": f"{end}_region_id"}), f"{end}_code", "left")
+    keys = ["exporter_region_id", "importer_region_id", "item_code", "year"]
+    trades = F.coalesce(F.greatest("quantity", "value") > 0, F.lit(False))
+    return pairs.groupBy(*keys).agg(
+        F.sum("quantity").alias("quantity"),
+        F.sum("value").alias("value"),
+        F.count_if(trades).alias("n_pairs"),
+    ).withColumn("internal", F.coalesce(F.col("exporter_region_id") == F.col("importer_region_id"), F.lit(False)))
+
+
+def reporter_agreement(reports: DataFrame, areas: DataFrame, area_groups: DataFrame) -> DataFrame:
+    """How far each area's reported trade values agree with its partners' reports, per side and year.
+
+    Every flow counts once for its exporter (side 'Export') and once for its importer. ``gap`` is the sum of differences
+    over the sum of the larger figures, 0 for reports that agree in full.
+    """
+    rows = oriented_reports(reports.filter(F.col("value") > 0), areas, area_groups).filter(F.col("measure") == "value")
+    flows = rows.groupBy("exporter_code", "importer_code", "item_code", "year").agg(
+        F.max(F.when(F.col("_export"), F.col("value"))).alias("x"), F.max(F.when(~F.col("_export"), F.col("value"))).alias("m")
+    )
+
+    def end(side: str, area: str, own: str, partner: str) -> F.Column:
+        return F.struct(F.lit(side).alias("side"), F.col(area).alias("area_code"), F.col(own).alias("own"), F.col(partner).alias("partner"))
+
+    ends = flows.select("year", F.inline(F.array(end("Export", "exporter_code", "x", "m"), end("Import", "importer_code", "m", "x"))))
+    both = F.col("own").isNotNull() & F.col("partner").isNotNull()
+    return ends.groupBy("area_code", "side", "year").agg(
+        F.count_if(both).alias("n_both"),
+        F.count_if(F.col("partner").isNull()).alias("n_own_only"),
+        F.count_if(F.col("own").isNull()).alias("n_partner_only"),
+        F.sum(F.when(both, F.col("own"))).alias("own_value"),
+        F.sum(F.when(both, F.col("partner"))).alias("partner_value"),
+        ratio(F.sum(F.abs(F.col("own") - F.col("partner"))), F.sum(F.when(both, F.greatest("own", "partner")))).alias("gap"),
+    )
+
+
 def gross_trade(flows: DataFrame) -> DataFrame:
     """Import per importer and Export per exporter of the same quantity flows.
 

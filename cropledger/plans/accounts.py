@@ -105,7 +105,11 @@ def zero_fill_observed(spark: SparkSession, root: str) -> DataFrame:
 
 def impute_producer_prices(spark: SparkSession, root: str) -> DataFrame:
     """Producer prices with gaps filled from the index, relative to the series' last priced year."""
-    rows = pnl.domain_rows(Sources(spark, root).panel, "PP", [PRICE_ELEMENT, PRICE_INDEX_ELEMENT])
+    return imputed_prices(Sources(spark, root))
+
+
+def imputed_prices(src: Sources) -> DataFrame:
+    rows = pnl.domain_rows(src.panel, "PP", [PRICE_ELEMENT, PRICE_INDEX_ELEMENT])
     prices = rows.groupBy(*CELL).agg(
         F.max(F.when(F.col("element") == PRICE_ELEMENT, F.col("value"))).alias("price"),
         F.max(F.when(F.col("element") == PRICE_INDEX_ELEMENT, F.col("value"))).alias("price_index"),
@@ -113,6 +117,22 @@ def impute_producer_prices(spark: SparkSession, root: str) -> DataFrame:
     return ser.impute_prices(prices)
 
 
+def real_producer_prices(spark: SparkSession, root: str, outside: DataFrame | None = None, base_year: int = 2015) -> DataFrame:
+    """Gap-filled producer prices in constant dollars of ``base_year``.
+
+    ``outside`` holds deflators from another source (``area_code``, ``year``, ``value``, on any base). They count for an
+    area only if it reports none itself: a series is taken whole from one source, as two bases can't be mixed.
+    """
+    src = Sources(spark, root)
+    deflators = pnl.domain_rows(src.panel, "PD").groupBy("area_code", "year").agg(F.max("value").alias("value"))
+    if outside is not None:
+        others = outside.groupBy("area_code", "year").agg(F.max("value").alias("value"))
+        deflators = deflators.unionByName(others.join(deflators.select("area_code").distinct(), "area_code", "left_anti"))
+    index = ser.rebase_index(deflators, ("area_code",), base_year).select("area_code", "year", F.col("index").alias("deflator"))
+    prices = imputed_prices(src).filter(F.col("price").isNotNull()).join(index, ["area_code", "year"], "left")
+    return prices.select(*CELL, "price", "imputed", "deflator", ratio(F.col("price") * 100, "deflator").alias("real_price"))
+
+
 def find_series_gaps(
     spark: SparkSession, root: str, exempt: Iterable[int] = ()
 ) -> DataFrame:

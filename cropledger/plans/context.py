@@ -7,6 +7,7 @@ year filters down to the Parquet scan.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections.abc import Mapping
 from functools import cached_property
@@ -21,18 +22,23 @@ from cropledger.operators import regions as reg
 from cropledger.operators import trade as trd
 from cropledger.sources.staging import current_facts, current_reports
 from cropledger.session import job_dir
-from cropledger.sources.tables import read_table
+from cropledger.sources.register import shared_table
+from cropledger.sources.tables import read_table, table_path
 
 
 class Sources:
     """Raw tables under ``root`` and the shared derived frames."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, last_release: dt.date | None = None):
+        """``last_release`` leaves out all that was published later, to see the tables as of that release."""
         self.spark = spark
         self.root = root
+        self.last_release = last_release
+        self.state = f"_{last_release}" if last_release else ""
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
+        rows = read_table(self.spark, self.root, name)
+        return rows.filter(F.col("release") <= F.lit(self.last_release)) if self.last_release and "release" in rows.columns else rows
 
     @cached_property
     def current_facts(self) -> DataFrame:
@@ -83,7 +89,7 @@ class Sources:
         stay short. Each run writes to a new folder, so earlier results stay readable.
         """
         base = job_dir(self.spark, "staged", fresh=True)
-        out = Sources(self.spark, self.root)
+        out = Sources(self.spark, self.root, self.last_release)
         for name, parts in (("panel", ("domain_code",)), ("flows", ("measure",))):
             path = os.path.join(base, name)
             frame = getattr(self, name)
@@ -109,6 +115,11 @@ class Sources:
         """Closed balances of all six tiers (the full build)."""
         return self.tier_balances()
 
+    def shared_balances(self) -> DataFrame:
+        """The full build as a written table, made anew only when a file of its inputs has changed."""
+        inputs = [table_path(self.root, t) for t in ("domain_facts", "trade_matrix", "coproduct_pairs", "area_groups", "areas", "catalog")]
+        return shared_table(self.spark, f"balances{self.state}", inputs, lambda: self.staged().balances, ("year",))
+
     def tier_balances(self, *only: int, use_by_item: Mapping[int, str] | None = None) -> DataFrame:
         """Closed balances of the tiers in ``only`` (default all); other items never enter the build.
 

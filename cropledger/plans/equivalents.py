@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -204,35 +204,63 @@ def inject_primary(
 
 
 def staged_balances(spark: SparkSession, root: str) -> DataFrame:
-    """The full balance build written to the shared folder and read back.
-
-    Recipe jobs read the balances twice (world totals, then the weighted pass);
-    the written table is computed once and cuts the build's lineage.
-    """
-    src = Sources(spark, root)
-    path = job_dir(spark, "balances", fresh=True)
-    src.staged().balances.hint("rebalance", "year").write.mode("overwrite").partitionBy("year").parquet(path)
-    return spark.read.parquet(path)
+    """The balances of all tiers, shared by all jobs until an input file changes."""
+    return Sources(spark, root).shared_balances()
+
+
+@dataclass(frozen=True)
+class Recipe:
+    """One sector's steps, the items they and the outline name, and what its items are made of in the end."""
+
+    sector: str
+    items: frozenset[int]
+    inputs: frozenset[int]
+    walk: eq.RecipeWalk
+
+
+def sector_recipes(src: Sources, balances: DataFrame) -> list[Recipe]:
+    """Every sector's recipe, walked over world totals of the balances. Recipes are configuration of a fixed size."""
+    steps, joint = src.steps(), [r.asDict() for r in src.table("joint_steps").collect()]
+    items: dict[str, set[int]] = {}
+    inputs: dict[str, set[int]] = {}
+    for r in src.sector_items().collect():
+        items.setdefault(r["sector"], set()).add(int(r["item_code"]))
+    for s in (*steps, *joint):
+        action = s.get("action", "fold")
+        named = {s["input_code"], None if action == "pool" else s["target_code"]} - {None}
+        items.setdefault(s["sector"], set()).update(named)
+        if action == "fold":
+            inputs.setdefault(s["sector"], set()).update({s["input_code"]} - {None})
+    totals = eq.world_totals(balances, set().union(*items.values()))
+    return [
+        Recipe(
+            sector, frozenset(mine), frozenset(inputs.get(sector, ())),
+            eq.walk_recipe([s for s in steps if s["sector"] == sector], mine, totals, [s for s in joint if s["sector"] == sector]),
+        )
+        for sector, mine in sorted(items.items())
+    ]
 
 
 def sector_weights(src: Sources, balances: DataFrame) -> DataFrame:
-    """Weights of every sector's recipe, walked over world totals of the balances."""
-    steps = src.steps()
-    outline = src.sector_items().collect()
-    members: dict[str, set[int]] = {}
-    for r in outline:
-        members.setdefault(r["sector"], set()).add(int(r["item_code"]))
-    for s in steps:
-        for c in ("target_code", "input_code"):
-            if s[c] is not None and not (c == "target_code" and s["action"] == "pool"):
-                members.setdefault(s["sector"], set()).add(int(s[c]))
-    every = sorted({i for v in members.values() for i in v})
-    totals = eq.world_totals(balances, every)
+    """Weights of every sector's recipe, per item left at its end."""
+    return eq.weights_frame(src.spark, [row for recipe in sector_recipes(src, balances) for row in recipe.walk.rows(recipe.sector)])
+
+
+def recipe_series(recipes: Sequence[Recipe]) -> list[tuple]:
+    """Weights that turn balances into two series per sector, labelled "APE sector" and "Primary sector".
+
+    APE sums all that is left at the end of the recipe; Primary sums the items that no step folds into another. Every item
+    of the sector has a row, so that areas with nothing but folded items get a row of zeros.
+    """
     rows = []
-    for sector in sorted(members):
-        mine = [s for s in steps if s["sector"] == sector]
-        rows.extend(eq.walk_recipe(mine, members[sector], totals).rows(sector))
-    return eq.weights_frame(src.spark, rows)
+    for recipe in recipes:
+        left = {item: [0.0] * 5 for item in recipe.items}
+        for parts in recipe.walk.comp.values():
+            for item, weights in parts.items():
+                left[item] = [a + b for a, b in zip(left[item], weights, strict=True)]
+        rows += [(f"APE {recipe.sector}", 0, item, *weights) for item, weights in sorted(left.items())]
+        rows += [(f"Primary {recipe.sector}", 0, item, *[float(item not in recipe.inputs)] * 2, 0.0, 0.0, 0.0) for item in sorted(recipe.items)]
+    return rows
 
 
 def sector_items_converted(spark: SparkSession, root: str) -> tuple[Sources, DataFrame, DataFrame]:
@@ -244,10 +272,18 @@ def sector_items_converted(spark: SparkSession, root: str) -> tuple[Sources, Dat
 
 
 def sector_primary_equivalents(spark: SparkSession, root: str) -> DataFrame:
-    """Every sector's recipe run over the balances: primary-equivalent balance per sector, area and year."""
-    _, _, items = sector_items_converted(spark, root)
-    ape = items.groupBy("sector", "area_code", "year").agg(*[F.sum(c).alias(c) for c in BALANCE_COLUMNS])
-    return ape.select("sector", "area_code", "year", *BALANCE_COLUMNS)
+    """Every sector's recipe run over the balances: its primary equivalents (APE) and its primary items, per area and year.
+
+    Items that a recipe names but no balance holds are written to the table ``recipe_items_without_balance`` in the shared folder.
+    """
+    src = Sources(spark, root)
+    balances = src.shared_balances()
+    recipes = sector_recipes(src, balances)
+    named = spark.createDataFrame([(r.sector, i) for r in recipes for i in sorted(r.items)], "sector string, item_code bigint")
+    named.join(balances, "item_code", "left_anti").write.parquet(job_dir(spark, "recipe_items_without_balance", fresh=True))
+    series = eq.apply_weights(balances, eq.weights_frame(spark, recipe_series(recipes)), also=("area_harvested",))
+    label = F.split("sector", " ", 2)
+    return series.select(label[1].alias("sector"), label[0].alias("series"), "area_code", "year", "area_harvested", *BALANCE_COLUMNS)
 
 
 def primary_items(src: Sources) -> DataFrame:
