@@ -98,6 +98,18 @@ class Sources:
         out.__dict__["gross"] = trd.gross_trade(out.flows)
         return out
 
+    def staged_facts(self) -> Sources:
+        """The same inputs with the current facts and trade reports written once and read back, as one state for many tables."""
+        base = job_dir(self.spark, "staged", fresh=True)
+        out = Sources(self.spark, self.root, self.last_release)
+        for name, parts in (("current_facts", ("domain_code",)), ("reports", ("element",))):
+            path = os.path.join(base, name)
+            frame = getattr(self, name)
+            frame.hint("rebalance", *parts).write.partitionBy(*parts).parquet(path)
+            out.__dict__[name] = self.spark.read.schema(frame.schema).parquet(path).select(*frame.columns)
+        out.__dict__["panel"] = pnl.clean_domain_panel(out.current_facts, self.table("area_groups"))
+        return out
+
     def production(self) -> DataFrame:
         """QCL Production rows of the panel: (area_code, item_code, year, value)."""
         return pnl.domain_rows(self.panel, "QCL", ["Production"]).select(

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cropledger.plans.context import Sources
 from cropledger.session import job_dir
+from cropledger.sources import merging as mrg
 from cropledger.sources import staging as stg
-from cropledger.sources.tables import SCHEMAS
+from cropledger.sources.register import shared_table
+from cropledger.sources.tables import SCHEMAS, table_path
 
 QUARANTINE_SCHEMA = SCHEMAS["domain_facts"] + ", reason string"
 REPORT_QUARANTINE_SCHEMA = SCHEMAS["trade_matrix"] + ", reason string"
@@ -32,6 +37,34 @@ def stage_domain_facts(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(SCHEMAS["domain_facts"]).parquet(cur).select(*stg.FACT_COLUMNS)
 
 
+def refresh_current_facts(spark: SparkSession, root: str, since: dt.datetime | None = None) -> DataFrame:
+    """Merge the rows loaded since a time into the stored current facts; one row per domain and year with arrivals.
+
+    ``since`` defaults to midnight UTC of the newest release. The facts as they stood before are shared by later runs over
+    the same files. Invalid arrivals go to a quarantine table. Without arrivals nothing is written.
+    """
+    src = Sources(spark, root)
+    raw, catalog = src.table("domain_facts"), src.table("catalog")
+    if since is None:
+        newest = raw.agg(F.max("release")).first()[0]
+        since = dt.datetime.combine(newest, dt.time(), dt.UTC) if newest else dt.datetime.now(dt.UTC)
+    new = F.coalesce(F.col("loaded_at") >= F.lit(since), F.lit(False))
+    def store() -> DataFrame:
+        facts = stg.current_facts(raw.filter(~new), catalog)
+        return mrg.listed(spark, mrg.write_partitions(facts, job_dir(spark, "stored_facts", fresh=True)))
+
+    inputs = [table_path(root, t) for t in ("domain_facts", "catalog")]
+    stored = mrg.version_of(shared_table(spark, f"facts_before_{since:%Y%m%dT%H%M%S%f}", inputs, store))
+    arrivals = raw.filter(new)
+    if arrivals.isEmpty():
+        return spark.createDataFrame([], mrg.CHANGES)
+    folder = job_dir(spark, "refreshed_facts", fresh=True)
+    stg.quarantine_facts(arrivals, catalog).write.parquet(os.path.join(folder, "quarantine"))
+    merged, changes = mrg.merge_arrivals(spark, stored, stg.valid_facts(arrivals, catalog), folder)
+    mrg.listed(spark, merged).coalesce(1).write.parquet(os.path.join(folder, "version"))
+    return changes
+
+
 def quarantine_invalid_facts(spark: SparkSession, root: str) -> DataFrame:
     """Invalid raw domain rows with the first rule each breaks, as written beside the current facts."""
     src = Sources(spark, root)
