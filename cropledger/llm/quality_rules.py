@@ -79,7 +79,9 @@ def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     def marked(slots: pd.Series) -> pd.Series:
         return pd.Series((shared.value[slots.to_numpy() >> 6] >> (slots.to_numpy() & 63) & 1).astype(bool))
 
-    return docs.where(marked(slot)).join(good.hint("merge"), "doc_id", "left_semi")
+    found = docs.where(marked(slot)).join(good.hint("merge"), "doc_id", "left_semi")
+    # One task per core: every task that counts n-grams passes on a table of them, however little text it has.
+    return found.coalesce(docs.sparkSession.sparkContext.defaultParallelism)
 
 
 def log_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
