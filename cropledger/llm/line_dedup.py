@@ -13,12 +13,16 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: Tokens are ranked by how often their hash bucket occurs; the table of buckets is this long at any scale.
 BUCKETS = 1 << 16
+#: Pages of 32,768 bits in the filters that spare rows without a partner a shuffle: 4 MB each, at any scale.
+FILTER_PAGES = 1 << 10
+PAGE_BITS = 1 << 15
 LINE = ("doc_id", "line_no")
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``line_no`` (from 0) and ``line`` of every line."""
-    return docs.select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line"))
+    # The plain form would split every text twice, the first time to see whether it has lines at all.
+    return docs.select("doc_id", F.posexplode_outer(F.split("text", "\n", -1)).alias("line_no", "line")).where("line is not null")
 
 
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -38,26 +42,47 @@ def line_tokens(line: Column) -> Column:
         whole = F.when(F.size(words) > 0, F.array(F.xxhash64(words))).otherwise(F.array().cast("array<bigint>"))
         return F.when(F.size(words) >= SHINGLE_WORDS, F.array_distinct(runs)).otherwise(whole)
 
-    return once(F.array_remove(F.split(F.lower(line), r"[ \t-\r]+"), ""), shingles)
+    # Splitting at single spaces is far cheaper than at a pattern, and few lines hold other white space.
+    spaced = F.when(line.rlike(r"[\t-\r]"), F.regexp_replace(line, r"[\t-\r]", " ")).otherwise(line)
+    return once(F.array_remove(F.split(F.lower(spaced), " "), ""), shingles)
 
 
 def bucket_ranks(lines: DataFrame) -> Column:
-    """A binary constant with one byte per bucket: how common its tokens are over all lines, as a power of two."""
-    tokens = lines.select(F.explode(line_tokens(F.col("line"))).alias("token"))
-    counts = tokens.groupBy(F.pmod("token", F.lit(BUCKETS)).cast("int").alias("bucket")).count().collect()
-    ranks = bytearray(BUCKETS)
+    """A constant array with one number per bucket: how common its tokens are over all lines, as a power of two."""
+    tokens = lines.select(F.explode_outer(line_tokens(F.col("line"))).alias("token"))
+    counts = tokens.where("token is not null").groupBy(F.pmod("token", F.lit(BUCKETS)).cast("int").alias("bucket")).count().collect()
+    ranks = ["0"] * BUCKETS
     for row in counts:
-        ranks[row["bucket"]] = row["count"].bit_length()
-    return F.lit(ranks)
+        ranks[row["bucket"]] = str(row["count"].bit_length())
+    return F.split(F.lit(",".join(ranks)), ",").cast("array<int>")
 
 
 def rarest_first(tokens: Column, ranks: Column) -> Column:
-    """Tokens in one global order in which rare buckets come first."""
-    def rank(token: Column) -> Column:
-        return F.substring(ranks, F.pmod(token, F.lit(BUCKETS)).cast("int") + 1, F.lit(1))
+    """Tokens in one global order in which rare buckets come first.
 
-    keyed = F.transform(tokens, lambda t: F.struct(rank(t).alias("rank"), t.alias("token")))
-    return F.array_sort(keyed)["token"]
+    The rank takes the place of a token's lowest bits, in front, so that plain numbers are sorted. Tokens that
+    become equal this way only add candidates.
+    """
+    def ranked(token: Column) -> Column:
+        rank = F.get(ranks, F.pmod(token, F.lit(BUCKETS)).cast("int")).cast("bigint")
+        return F.shiftleft(rank, 57).bitwiseOR(F.shiftrightunsigned(token, 7))
+
+    return F.sort_array(F.transform(tokens, ranked))
+
+
+def maybe_in(rows: DataFrame, hashed: Column, wanted: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``hashed`` number may be among the hashes in column ``hash`` of ``wanted``.
+
+    No wanted row is lost. Others pass if they fall on a marked bit, so an exact join has to follow.
+    """
+    bits = FILTER_PAGES * PAGE_BITS
+    marks = wanted.select(F.pmod("hash", F.lit(bits)).alias("slot"))
+    pages = marks.groupBy(F.expr(f"slot div {PAGE_BITS}").alias("page")).agg(F.bitmap_construct_agg(F.col("slot") % PAGE_BITS).alias("bits"))
+    slot = F.pmod(hashed, F.lit(bits))
+    bit = (slot % PAGE_BITS).cast("int")
+    paged = rows.withColumns({"page": F.floor(slot / PAGE_BITS), "bit": bit}).join(F.broadcast(pages), "page")
+    byte = F.conv(F.hex(F.substring("bits", F.shiftright("bit", 3) + 1, F.lit(1))), 16, 10).cast("int")
+    return paged.where(F.getbit(byte, F.col("bit") % 8) == 1).select(*rows.columns)
 
 
 def distinct_lines(docs: DataFrame) -> DataFrame:
@@ -66,9 +91,9 @@ def distinct_lines(docs: DataFrame) -> DataFrame:
     ``key`` (hash of the text), the place of its first occurrence, ``copies``, ``n`` (tokens) and
     ``prefix``: so many of its rarest tokens that every line similar enough shares one of them.
     """
-    lines = lines_of(docs)
+    lines = lines_of(docs).where(F.col("line").rlike(r"[^ \t-\r]"))
     ordered = rarest_first(line_tokens(F.col("line")), bucket_ranks(lines))
-    rows = lines.select(F.unhex(F.md5("line")).alias("key"), *LINE, ordered.alias("tokens")).where("size(tokens) > 0")
+    rows = lines.select(F.unhex(F.md5("line")).alias("key"), *LINE, ordered.alias("tokens"))
     prefix = F.slice("tokens", 1, F.size("tokens") - F.ceil(F.size("tokens") * SIMILARITY - 1e-9).cast("int") + 1)
     rows = rows.select("key", *LINE, F.size("tokens").alias("n"), prefix.alias("prefix"))
     grouped = rows.groupBy("key").agg(F.min(F.struct(*LINE)).alias("at"), F.count("*").alias("copies"), F.first("n").alias("n"), F.first("prefix").alias("prefix"))
@@ -100,14 +125,17 @@ def similar_to_earlier(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     compared with all earlier ones.
     """
     entries = distinct.select(F.posexplode("prefix").alias("pos", "token"), F.struct(*LINE).alias("at"), "n")
-    entries = entries.select("token", F.struct("at", "n", "pos").alias("line")).repartition("token")
-    earliest = entries.groupBy("token").agg(F.min("line").alias("first"), F.count("*").alias("lines")).where("lines > 1")
-    shared = stored(entries.join(earliest.drop("lines"), "token"), "shared_tokens")
+    entries = entries.select("token", F.struct("at", "n", "pos").alias("line"))
+    # Most tokens stand in one line only. Counting them moves bare numbers; places follow for the shared ones.
+    common = stored(entries.groupBy("token").count().where("count > 1").select(F.col("token").alias("hash")), "common_tokens")
+    places = maybe_in(entries, F.col("token"), common)
+    earliest = places.groupBy("token").agg(F.min("line").alias("first"), F.count("*").alias("lines")).where("lines > 1")
+    shared = stored(places.join(earliest.drop("lines"), "token"), "shared_tokens")
 
     needed = shared.select(F.col("line.at").alias("at")).distinct()
-    texts = docs.join(needed.select("at.doc_id").distinct(), "doc_id", "left_semi")
-    sets = lines_of(texts).select(F.struct(*LINE).alias("at"), "line").join(needed, "at").select("at", line_tokens(F.col("line")).alias("tokens"))
-    sets = stored(sets, "line_tokens")
+    texts = lines_of(docs).select(F.struct(*LINE).alias("at"), "line")
+    texts = maybe_in(texts, F.xxhash64("at"), needed.select(F.xxhash64("at").alias("hash")))
+    sets = stored(texts.join(needed, "at").select("at", line_tokens(F.col("line")).alias("tokens")), "line_tokens")
 
     later = shared.where("line.at > first.at")
     near_first = stored(_similar(later.where(_may_match("line", "first")).select("line.at", "first.at").toDF("line", "other"), sets), "near_first")
