@@ -239,15 +239,9 @@ def derive_coproducts(
     )
 
 
-def allocate_use(
-    production: Column, imports: Column, exports: Column, missing_as_zero: bool = True
-) -> Column:
-    """max(0, production + import - export); with ``missing_as_zero`` off a missing trade
-    figure makes the amount missing."""
-    if missing_as_zero:
-        return F.greatest(F.lit(0.0), zero(production) + zero(imports) - zero(exports))
-    amount = zero(production) + imports - exports
-    return F.when(amount.isNotNull(), F.greatest(F.lit(0.0), amount))
+def allocate_use(production: Column, imports: Column, exports: Column) -> Column:
+    """Apparent consumption: max(0, production + import - export), missing figures counting 0."""
+    return F.greatest(F.lit(0.0), zero(production) + zero(imports) - zero(exports))
 
 
 def use_label(use_by_item: Mapping[int, str] | None, default: str = "Other uses") -> Column:
@@ -380,18 +374,17 @@ def build_balances(
         "production", F.when(F.col("tier") == 3, F.col("qcl_production")).otherwise(F.col("production"))
     )
     # Tiers 5 and 6 put apparent consumption into one use.
-    feed5 = allocate_use(F.col("production"), F.col("import"), F.col("export"), missing_as_zero=False)
-    amount6 = allocate_use(F.col("production"), F.col("import"), F.col("export"), missing_as_zero=True)
+    consumed = allocate_use(F.col("production"), F.col("import"), F.col("export"))
     label6 = use_label(use_by_item)
     for use_label_, col_name in USE_COLUMN.items():
         staged = staged.withColumn(
             col_name,
-            F.when((F.col("tier") == 6) & (label6 == use_label_), amount6)
+            F.when((F.col("tier") == 6) & (label6 == use_label_), consumed)
             .when(F.col("tier") == 6, F.lit(0.0))
             .otherwise(F.col(col_name)),
         )
     staged = staged.withColumn(
-        "feed", F.when(F.col("tier") == 5, feed5).when(F.col("tier") == 6, F.lit(0.0)).otherwise(F.col("feed"))
+        "feed", F.when(F.col("tier") == 5, consumed).when(F.col("tier") == 6, F.lit(0.0)).otherwise(F.col("feed"))
     )
     for c in ("food", "processed", "other_uses", "seed", "loss"):
         staged = staged.withColumn(c, F.when(F.col("tier") == 5, F.lit(0.0)).otherwise(F.col(c)))

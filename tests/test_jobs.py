@@ -199,3 +199,12 @@ def test_history_nets_sugar_out_of_processing(spark, sf001):
     got = {(r.area_code, r.year): r.food for r in history.collect()}
     assert any(want.values())
     assert got == {k: pytest.approx(v) for k, v in want.items()}
+
+
+def test_supply_of_coproducts_goes_to_feed(spark, sf001):
+    tier = balances.balance_coproduct_tier(spark, sf001)
+    cells = tier.agg(
+        F.sum("feed").alias("feed"), F.sum("food").alias("food"), F.sum(F.greatest(F.lit(0.0), F.expr("production + import - export"))).alias("supply")
+    ).first()
+    assert cells["feed"] > 0 and cells["food"] == 0
+    assert abs(cells["feed"] - cells["supply"]) <= 1e-6 * cells["supply"]

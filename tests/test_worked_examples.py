@@ -135,6 +135,51 @@ def test_coproduct_rates_world_fallback(spark):
     assert out == {1: (4.0, 3.0), 2: (2.0, 3.0), 3: (3.0, 3.0), 4: (3.0, 3.0)}
 
 
+def test_coproducts_follow_oil_at_local_or_world_rates(spark):
+    oil = spark.createDataFrame(
+        [(1, 10, 2015, 100.0), (9, 10, 2015, 10.0), (1, 10, 2010, 7.0), (1, 10, 2016, None), (1, 11, 2015, 5.0)],
+        "area_code bigint, item_code bigint, year int, value double",
+    )
+    pairs = spark.createDataFrame([(1, 10, 20), (2, 10, 21)], "pair_no int, oil_code bigint, cake_code bigint")
+    rates = spark.createDataFrame(
+        [(1, 1, 4.0, 3.0), (2, 1, 0.5, 2.0)], "pair_no int, area_code bigint, rate double, world_rate double"
+    )
+    got = {(r["cake_code"], r["area_code"], r["year"]): r["production"] for r in bal.derive_coproducts(oil, pairs, rates).collect()}
+    assert got == {(20, 1, 2015): 400.0, (21, 1, 2015): 50.0, (20, 9, 2015): 30.0, (21, 9, 2015): 20.0}
+
+
+def test_consumption_counts_missing_trade_as_none(spark):
+    rows = spark.createDataFrame(
+        [(1, 10.0, 5.0, 3.0), (2, 10.0, None, 3.0), (3, 10.0, 5.0, None), (4, None, None, 3.0)],
+        "id int, production double, import double, export double",
+    )
+    amount = bal.allocate_use(F.col("production"), F.col("import"), F.col("export"))
+    assert {r["id"]: r["v"] for r in rows.select("id", amount.alias("v")).collect()} == {1: 12.0, 2: 7.0, 3: 15.0, 4: 0.0}
+
+
+def test_each_element_comes_from_its_own_source(spark):
+    panel = spark.createDataFrame(
+        [
+            ("QCL", 1, 7, 2015, "Production", 10.0),
+            ("SCL", 1, 7, 2015, "Production", 99.0),
+            ("SCL", 1, 7, 2015, "Food", 6.0),
+            ("SCL", 1, 7, 2015, "Import", 98.0),
+            ("TCL", 1, 7, 2015, "Export", 3.0),
+            ("TCL", 1, 7, 2015, "Import", 4.0),
+            ("SCL", 1, 7, 2015, "Seed", None),
+        ],
+        "domain_code string, area_code bigint, item_code bigint, year int, element string, value double",
+    )
+    gross = spark.createDataFrame(
+        [(1, 7, 2015, "Import", 5.0)], "area_code bigint, item_code bigint, year int, element string, value double"
+    )
+    rows = bal.merge_element_sources(panel, gross, [2015]).collect()
+    assert len(rows) == len({r["element"] for r in rows})
+    assert {r["element"]: (r["value"], r["source"]) for r in rows if r["source"]} == {
+        "Production": (10.0, "QCL"), "Import": (5.0, "bilateral"), "Export": (3.0, "TCL"), "Food": (6.0, "SCL"),
+    }
+
+
 WIDE = "area_code bigint, item_code bigint, year int, " + ", ".join(f"{c} double" for c in eq.CARRIED)
 
 
