@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,6 +57,32 @@ def clean_domain_panel(facts: DataFrame, area_groups: DataFrame) -> DataFrame:
     )
 
 
+def convert_units(rows: DataFrame, factors: Mapping[int, float], default: float = 1.0) -> DataFrame:
+    """``rows`` with ``value`` multiplied by the factor of its item, or by ``default`` for items without one."""
+    factor = F.lit(float(default))
+    if factors:
+        listed = F.create_map(*[F.lit(x) for item, by in factors.items() for x in (int(item), float(by))])
+        factor = F.coalesce(F.try_element_at(listed, F.col("item_code").cast("int")), factor)
+    return rows.withColumn("value", F.col("value") * factor)
+
+
+def classify_primary(
+    panel: DataFrame, outline: DataFrame | None = None, processed_names: str | None = None, extra: Iterable[int] = ()
+) -> DataFrame:
+    """Production items with their harvested area and whether they are primary.
+
+    An item is primary if any area harvests it or if ``extra`` lists it. With the pattern ``processed_names``, items
+    whose name in ``outline`` does not match it are primary too; items without a name there are not.
+    """
+    area = F.when(F.col("element") == "Area harvested", F.col("value"))
+    items = domain_rows(panel, "QCL").groupBy("item_code").agg(F.coalesce(F.sum(area), F.lit(0.0)).alias("harvested"))
+    primary = (F.col("harvested") > 0) | F.col("item_code").isin(*extra)
+    if processed_names is not None:
+        items = items.join(outline.select("item_code", "item"), "item_code", "left")
+        primary = primary | F.coalesce(~F.col("item").rlike(processed_names), F.lit(False))
+    return items.select("item_code", "harvested", primary.alias("primary"))
+
+
 def domain_rows(panel: DataFrame, domain: str, elements: Iterable[str] | None = None) -> DataFrame:
     rows = panel.filter(F.col("domain_code") == domain)
     if elements is not None:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -181,28 +181,25 @@ def check_signs(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def classify_primary_items(spark: SparkSession, root: str, extra: Iterable[int] = ()) -> DataFrame:
-    """Production items classed as primary when any area harvests them (or listed as extra)."""
-    rows = pnl.domain_rows(Sources(spark, root).panel, "QCL")
-    agg = rows.groupBy("item_code").agg(
-        F.coalesce(
-            F.sum(F.when(F.col("element") == "Area harvested", F.col("value"))), F.lit(0.0)
-        ).alias("harvested")
-    )
-    extra = list(extra)
-    primary = F.col("harvested") > 0
-    if extra:
-        primary = primary | F.col("item_code").isin(*extra)
-    return agg.select("item_code", "harvested", primary.alias("primary"))
+def classify_primary_items(
+    spark: SparkSession, root: str, extra: Iterable[int] = (), processed_names: str | None = None
+) -> DataFrame:
+    """Production items classed as primary when any area harvests them (or listed as extra).
+
+    With ``processed_names``, a pattern such as ``juice|dried``, items whose name does not match are primary too.
+    """
+    src = Sources(spark, root)
+    return pnl.classify_primary(src.panel, src.table("commodities"), processed_names, extra)
+
 
+def livestock_inventory(spark: SparkSession, root: str, units_per_head: Mapping[int, float] | None = None) -> DataFrame:
+    """World head counts per animal and year, and human population in persons.
 
-def livestock_inventory(spark: SparkSession, root: str) -> DataFrame:
-    """World head counts per animal and year, and human population in persons."""
+    ``units_per_head`` gives livestock units per item code, to add up animals of different size.
+    """
     panel = Sources(spark, root).panel
-    animals = pnl.domain_rows(panel, "QCL", ["Stocks"]).select("item_code", "year", "value")
-    people = pnl.domain_rows(panel, "OA", [POPULATION_ELEMENT]).select(
-        "item_code", "year", (F.col("value") * 1000).alias("value")
-    )
+    animals = pnl.convert_units(pnl.domain_rows(panel, "QCL", ["Stocks"]), units_per_head or {})
+    people = pnl.convert_units(pnl.domain_rows(panel, "OA", [POPULATION_ELEMENT]), {}, default=1000)
     return (
         animals.unionByName(people)
         .groupBy("item_code", "year")

@@ -127,8 +127,11 @@ def net_own_production(spark: SparkSession, root: str) -> DataFrame:
     return eq.net_own_production(adj)
 
 
-def add_coproduct(spark: SparkSession, root: str) -> DataFrame:
-    """Items of 'feed' and 'other' steps with their unreported co-product added."""
+def add_coproduct(spark: SparkSession, root: str, share_of: str = "main") -> DataFrame:
+    """Items of 'feed' and 'other' steps with their unreported co-product added.
+
+    The recipe's share is that of the ``main`` product, or with ``share_of="coproduct"`` that of the co-product.
+    """
     src = Sources(spark, root)
     shares = (
         src.table("process_steps")
@@ -137,7 +140,7 @@ def add_coproduct(spark: SparkSession, root: str) -> DataFrame:
         .agg(F.min(F.struct("sector", "step_no", "share", "action")).alias("_s"))
         .select("item_code", F.col("_s.share").alias("share"), F.col("_s.action").alias("action"))
     )
-    return eq.add_coproduct(_adjusted(src), shares)
+    return eq.add_coproduct(_adjusted(src), shares, share_of)
 
 
 def scale_local(

@@ -11,6 +11,7 @@ from cropledger.operators import balance as bal
 from cropledger.operators import equivalents as eq
 from cropledger.operators import series as ser
 from cropledger.operators import trade as trd
+from cropledger.operators.panel import classify_primary, convert_units
 from cropledger.operators.regions import fold_area_names
 
 
@@ -135,6 +136,29 @@ def test_coproduct_rates_world_fallback(spark):
     assert out == {1: (4.0, 3.0), 2: (2.0, 3.0), 3: (3.0, 3.0), 4: (3.0, 3.0)}
 
 
+PANEL = "domain_code string, area_code bigint, item_code bigint, year int, element string, value double"
+
+
+def test_units_are_converted_per_item(spark):
+    rows = spark.createDataFrame([("QCL", 1, i, 2015, "Stocks", v) for i, v in [(1, 10.0), (2, 10.0), (3, None)]], PANEL)
+    got = {r["item_code"]: r["value"] for r in convert_units(rows, {1: 0.1, 3: 2}, default=5).collect()}
+    assert got == {1: 1.0, 2: 50.0, 3: None}
+    assert [r["value"] for r in convert_units(rows, {}).collect()] == [10.0, 10.0, None]
+
+
+def test_primary_items_by_area_list_or_name(spark):
+    cells = [(1, "Area harvested", 5.0), (2, "Production", 5.0), (3, "Production", 5.0), (4, "Production", 5.0), (5, "Area harvested", None)]
+    panel = spark.createDataFrame([("QCL", 1, i, 2015, e, v) for i, e, v in cells], PANEL)
+    names = spark.createDataFrame([(1, "Apple juice"), (2, "Apple juice"), (3, "Figs"), (5, "Dried figs")], "item_code bigint, item string")
+
+    def primary(**options):
+        return {r["item_code"] for r in classify_primary(panel, names, **options).collect() if r["primary"]}
+
+    assert primary() == {1}
+    assert primary(extra=[4]) == {1, 4}
+    assert primary(processed_names="juice|Dried") == {1, 3}
+
+
 def test_coproducts_follow_oil_at_local_or_world_rates(spark):
     oil = spark.createDataFrame(
         [(1, 10, 2015, 100.0), (9, 10, 2015, 10.0), (1, 10, 2010, 7.0), (1, 10, 2016, None), (1, 11, 2015, 5.0)],
@@ -257,6 +281,10 @@ def test_net_and_coproduct(spark):
     shares = spark.createDataFrame([(1, 0.8, "feed")], "item_code bigint, share double, action string")
     r = eq.add_coproduct(df, shares).collect()[0]
     assert close_to(r["production"], 12.5) and close_to(r["feed"], 2.5)
+    r = eq.add_coproduct(df, shares, share_of="coproduct").collect()[0]
+    assert close_to(r["production"], 50.0) and close_to(r["feed"], 40.0)
+    with pytest.raises(ValueError):
+        eq.add_coproduct(df, shares, share_of="cake")
 
 
 def with_balance_columns(df):
