@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cropledger.plans import balances, equivalents, exports, regions, staging, trade
 from cropledger.sources.annotated import read_annotated_csv, write_annotated_csv
+from cropledger.sources.staging import latest_revision
 from cropledger.sources.tables import read_table
 from cropledger.streaming import facts
 from tests.compare import same_rows, spark_rows
@@ -208,3 +209,13 @@ def test_supply_of_coproducts_goes_to_feed(spark, sf001):
     ).first()
     assert cells["feed"] > 0 and cells["food"] == 0
     assert abs(cells["feed"] - cells["supply"]) <= 1e-6 * cells["supply"]
+
+
+def test_revisions_are_sorted_only_after_the_shuffle(spark):
+    """Tasks that read files hold no sorted rows; one row per key is left, with the latest value."""
+    rows = spark.createDataFrame([(1, 1, 5.0, "t"), (1, 2, 4.0, "kg"), (2, 1, None, "t")], "code int, release int, value double, unit string")
+    latest = latest_revision(rows.withColumn("loaded_at", F.lit(0)), ("code",), ("code", "release", "loaded_at", "value", "unit"))
+    assert sorted(tuple(r) for r in latest.collect()) == [(1, 2, 0, 4.0, "kg"), (2, 1, 0, None, "t")]
+    planned = latest._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    after, before = planned.split("Exchange")
+    assert "Sort" in after and "Sort" not in before
