@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cropledger.plans import balances, equivalents, exports, regions, staging, trade
 from cropledger.sources.annotated import read_annotated_csv, write_annotated_csv
 from cropledger.sources.staging import latest_revision
-from cropledger.sources.tables import read_table
+from cropledger.sources.tables import SCHEMAS, read_table
 from cropledger.streaming import facts
 from tests.compare import same_rows, spark_rows
 
@@ -219,3 +219,13 @@ def test_revisions_are_sorted_only_after_the_shuffle(spark):
     planned = latest._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
     after, before = planned.split("Exchange")
     assert "Sort" in after and "Sort" not in before
+
+
+def test_partners_are_counted_over_latest_reports_without_sorting_raw_rows(spark, tmp_path):
+    reports = [(1, 2, 1, 5.0), (1, 2, 2, 6.0), (1, 3, 1, 7.0), (1, 4, 1, None), (2, 1, 1, 1.0)]
+    text = '{"reporter_code": %d, "partner_code": %d, "item_code": 1, "element_code": 1, "year": 2015, "release": "2020-01-0%d", "value": %s}'
+    rows = spark.createDataFrame([(text % (*codes, "null" if value is None else value),) for *codes, value in reports], "report string")
+    rows.select(F.from_json("report", SCHEMAS["trade_matrix"]).alias("r")).select("r.*").write.parquet(str(tmp_path / "trade_matrix.parquet"))
+    counts = trade.approx_partner_counts(spark, str(tmp_path))
+    assert sorted(tuple(r) for r in counts.collect()) == [(1, 2015, 2, 2), (2, 2015, 1, 1)]
+    assert "Sort" not in counts._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].split("Exchange")[-1]
