@@ -10,6 +10,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
+from cropledger.functions.names import BALANCE_YEARS
 from cropledger.operators import equivalents as eq
 from cropledger.plans import balances, equivalents, exports, publishing, staging, trade
 from cropledger.plans.context import Sources
@@ -27,7 +28,11 @@ def copied(sf001, tmp_path) -> str:
     for name in os.listdir(sf001):
         if name.removesuffix(".parquet") in ("areas", "area_groups", "catalog", "commodities", "coproduct_pairs", "domain_facts", "joint_steps", "process_steps", "region_map", "trade_matrix"):
             source = os.path.join(sf001, name)
-            (shutil.copytree if os.path.isdir(source) else shutil.copy)(source, root / name)
+            if os.path.isdir(source):
+                shutil.copytree(source, root / name, copy_function=shutil.copyfile)
+                os.chmod(root / name, 0o755)
+            else:
+                shutil.copyfile(source, root / name)
     return str(root)
 
 
@@ -43,6 +48,20 @@ def test_balances_are_built_once_per_state_of_the_inputs(spark, copied):
     assert not {*equivalents.staged_balances(spark, copied).inputFiles()} & {*first}
 
 
+def test_balance_inputs_hold_balance_years_and_items_traded_earlier_keep_their_tier(spark, copied):
+    path = f"{copied}/trade_matrix.parquet"
+    rows = spark.read.parquet(path).toPandas()
+    item = int(Sources(spark, copied).flows.filter(F.col("year") < BALANCE_YEARS[0]).agg(F.min("item_code")).first()[0])
+    if os.path.isdir(path):
+        shutil.rmtree(path)
+    rows[(rows.item_code != item) | (rows.year < BALANCE_YEARS[0])].to_parquet(path, index=False, coerce_timestamps="us")
+    src = Sources(spark, copied)
+    staged = src.staged()
+    assert {r.year for r in staged.flows.select("year").distinct().collect()} <= {*BALANCE_YEARS}
+    assert staged.flows.filter(F.col("item_code") == item).count() == 0
+    assert {tuple(r) for r in staged.tiers.collect()} == {tuple(r) for r in src.tiers.collect()}
+
+
 def test_shared_tables_are_removed_on_request(spark, tmp_path):
     source = str(tmp_path / "source")
     spark.range(5).write.parquet(source)
