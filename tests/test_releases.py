@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cropledger.functions.names import BALANCE_YEARS
+from cropledger.operators import balance as bal
 from cropledger.operators import equivalents as eq
 from cropledger.plans import balances, equivalents, exports, publishing, staging, trade
 from cropledger.plans.context import Sources
@@ -62,6 +63,12 @@ def test_balance_inputs_hold_balance_years_and_items_traded_earlier_keep_their_t
     assert {tuple(r) for r in staged.tiers.collect()} == {tuple(r) for r in src.tiers.collect()}
 
 
+def test_rows_before_trade_scaling_are_stored_once(spark, copied):
+    src, kept = Sources(spark, copied).staged(), []
+    bal.build_balances(src.panel, src.gross, src.tiers, src.cakes, stored=lambda rows: kept.append(rows) or rows)
+    assert len(kept) == 1 and {"tier", "export", "import"} <= {*kept[0].columns}
+
+
 def test_shared_tables_are_removed_on_request(spark, tmp_path):
     source = str(tmp_path / "source")
     spark.range(5).write.parquet(source)
