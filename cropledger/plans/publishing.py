@@ -108,7 +108,7 @@ def publish_model_inputs(spark: SparkSession, root: str) -> DataFrame:
     annotated gzip CSV, beside a list of their area names that no region mapping has. The log is written last and is
     what makes a run visible (see ``published``): after a stop midway the earlier set remains the current one.
     """
-    src = Sources(spark, root).staged_facts()
+    src = Sources(spark, root).staged_facts(exports.TRADE_YEARS)
     folder = job_dir(spark, "model_inputs/runs", fresh=True)
     tables = input_tables(src)
     for table in tables:

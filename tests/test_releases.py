@@ -69,6 +69,11 @@ def test_rows_before_trade_scaling_are_stored_once(spark, copied):
     assert len(kept) == 1 and {"tier", "export", "import"} <= {*kept[0].columns}
 
 
+def test_published_state_holds_reports_of_the_published_years(spark, copied):
+    years = Sources(spark, copied).staged_facts(exports.TRADE_YEARS).reports.select("year").distinct().collect()
+    assert years and {r.year for r in years} <= {*exports.TRADE_YEARS}
+
+
 def test_shared_tables_are_removed_on_request(spark, tmp_path):
     source = str(tmp_path / "source")
     spark.range(5).write.parquet(source)
