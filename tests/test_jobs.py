@@ -228,4 +228,6 @@ def test_partners_are_counted_over_latest_reports_without_sorting_raw_rows(spark
     rows.select(F.from_json("report", SCHEMAS["trade_matrix"]).alias("r")).select("r.*").write.parquet(str(tmp_path / "trade_matrix.parquet"))
     counts = trade.approx_partner_counts(spark, str(tmp_path))
     assert sorted(tuple(r) for r in counts.collect()) == [(1, 2015, 2, 2), (2, 2015, 1, 1)]
-    assert "Sort" not in counts._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].split("Exchange")[-1]
+    planned = counts._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" not in planned.split("Initial Plan")[-1].split("Exchange")[-1]
+    assert "partner_code#" in planned and "unit#" not in planned
